@@ -44,40 +44,44 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def stock_position(products: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per master product: units bought, units sold (0 when none) and stock floored at 0.
-
-    There is no opening stock. Purchases and sales of products missing from the master are
-    ignored; NULL quantities are skipped.
-    """
-    bought = purchases.groupBy("product_id").agg(F.sum("quantity").alias("units_purchased"))
-    sold = sales.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
-    zero = F.lit(0).cast(UNITS)
-    out = (
-        products.select("product_id", "product_name", "category", "reorder_level")
-        .join(bought, "product_id", "left")
-        .join(sold, "product_id", "left")
-        .withColumn("units_purchased", F.coalesce(F.col("units_purchased"), zero).cast(UNITS))
-        .withColumn("units_sold", F.coalesce(F.col("units_sold"), zero).cast(UNITS))
+def unit_totals(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Units bought and sold per product id (NULL quantities skipped), one row per id."""
+    bought = purchases.select("product_id", F.col("quantity").alias("bought"), F.lit(None).cast(UNITS).alias("sold"))
+    sold = sales.select("product_id", F.lit(None).cast(UNITS).alias("bought"), F.col("quantity").alias("sold"))
+    return (
+        bought.unionByName(sold)
+        .groupBy("product_id")
+        .agg(F.sum("bought").alias("units_purchased"), F.sum("sold").alias("units_sold"))
     )
-    stock = F.col("units_purchased") - F.col("units_sold")
-    return out.withColumn("current_stock_estimate", F.when(stock < 0, zero).otherwise(stock).cast(UNITS))
 
 
-def inventory_snapshot(products: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Stock, days of cover at the average daily rate, and a stock status per master product.
-
-    ``sales_days`` spans the first to the last sale of *all* products (at least 1).
-    Cover is ``stock / (sold / sales_days)`` in doubles, in that order, or 9999 when the
-    product does not sell. Status, first match wins: cover <= 3 CRITICAL, <= 7 LOW,
-    stock <= reorder level REORDER, else HEALTHY; a NULL reorder level counts as 0.
-    """
-    span = sales.agg(
+def sales_span(sales: DataFrame) -> DataFrame:
+    """One row: days from the first to the last sale date, inclusive (at least 1)."""
+    return sales.agg(
         F.greatest(
             F.coalesce(F.datediff(F.max("sale_date"), F.min("sale_date")) + 1, F.lit(1)), F.lit(1)
         ).alias("sales_days")
     )
-    stock = attach_scalars(stock_position(products, sales, purchases), span)
+
+
+def inventory_from_totals(products: DataFrame, totals: DataFrame, span: DataFrame) -> DataFrame:
+    """The stock snapshot from per-product unit totals and the one-row sales span.
+
+    Only master products get a row; totals of products missing from the master are
+    ignored. Cover is ``stock / (sold / sales_days)`` in doubles, in that order, or 9999
+    when the product does not sell. Status, first match wins: cover <= 3 CRITICAL, <= 7
+    LOW, stock <= reorder level REORDER, else HEALTHY; a NULL reorder level counts as 0.
+    """
+    zero = F.lit(0).cast(UNITS)
+    stock = (
+        products.select("product_id", "product_name", "category", "reorder_level")
+        .join(totals.where(F.col("product_id").isNotNull()), "product_id", "left")
+        .withColumn("units_purchased", F.coalesce(F.col("units_purchased"), zero).cast(UNITS))
+        .withColumn("units_sold", F.coalesce(F.col("units_sold"), zero).cast(UNITS))
+    )
+    left = F.col("units_purchased") - F.col("units_sold")
+    stock = stock.withColumn("current_stock_estimate", F.when(left < 0, zero).otherwise(left).cast(UNITS))
+    stock = attach_scalars(stock, span)
     avg = F.col("units_sold").cast("double") / F.col("sales_days").cast("double")
     stock = stock.withColumn("avg_daily_sales", avg)
     days = F.when(
@@ -95,6 +99,17 @@ def inventory_snapshot(products: DataFrame, sales: DataFrame, purchases: DataFra
     return stock.withColumn("stock_status", status).select(*INVENTORY_COLUMNS)
 
 
+def inventory_snapshot(products: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Stock, days of cover at the average daily rate, and a stock status per master product.
+
+    Units bought and sold are totalled per product in one aggregate over both feeds
+    (combined on the map side, so a hot product costs nothing extra), then joined once to
+    the master. ``sales_days`` spans the first to the last sale of *all* products. There
+    is no opening stock.
+    """
+    return inventory_from_totals(products, unit_totals(sales, purchases), sales_span(sales))
+
+
 def payment_reconciliation(fact_sales: DataFrame, fact_payments: DataFrame) -> DataFrame:
     """Per day: revenue of non-credit sales against all payments received that day.
 

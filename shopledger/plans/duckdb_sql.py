@@ -494,7 +494,6 @@ UNION ALL SELECT 'inventory_snapshot', (SELECT count(*) FROM inventory_snapshot)
 UNION ALL SELECT 'payment_reconciliation', (SELECT count(*) FROM payment_reconciliation)
 UNION ALL SELECT 'festival_demand', (SELECT count(*) FROM festival_demand)""")
 
-OUTSTANDING_BY_CUSTOMER_STREAM_SQL = OUTSTANDING_BY_CUSTOMER_SQL
 QUALITY_COUNTS_STREAM_SQL = QUALITY_REPORT_SQL.replace(
     "FROM q", "FROM q WHERE dataset IN ('sales', 'payments', 'purchases', 'credit')")
 
