@@ -497,4 +497,4 @@ UNION ALL SELECT 'festival_demand', (SELECT count(*) FROM festival_demand)""")
 QUALITY_COUNTS_STREAM_SQL = QUALITY_REPORT_SQL.replace(
     "FROM q", "FROM q WHERE dataset IN ('sales', 'payments', 'purchases', 'credit')")
 
-INCREMENTAL_SALES_LOAD_SQL = CLEAN_SALES_SQL
+

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import quality, reports
+from shopledger.operators import estimates, forecast, quality, reports, segments
 from shopledger.plans import jobs
 from shopledger.plans.warehouse import Shop
 from shopledger.session import fresh_location
@@ -265,3 +265,28 @@ def warehouse_sql(spark: SparkSession, source_dir: str, sql: str = CATEGORY_MONT
     root = fresh_location(spark, "warehouse_sql")
     jobs.warehouse_refresh(spark, _shop(spark, source_dir), root).collect()
     return jobs.warehouse_sql(spark, root, sql)
+
+
+# --- estimates and models --------------------------------------------------------------------
+
+
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_daily(_shop(spark, source_dir).fact_sales)
+
+
+def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.sales_amount_quantiles(_shop(spark, source_dir).sales_enriched)
+
+
+def frequent_products_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.frequent_products(_shop(spark, source_dir).fact_sales)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return forecast.demand_forecast(shop.fact_sales, shop.products, shop.festivals)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return segments.customer_segments(shop.fact_sales, shop.fact_credit, shop.customers)
