@@ -44,10 +44,11 @@ def is_missing(c: Column | str) -> Column:
 def parse_decimal(c: Column | str, scale: int) -> Column:
     """Parse a plain numeral after trimming spaces, rounding half-up to ``scale`` places.
 
-    Thousands separators, currency text, words and infinities give NULL, and so does a value
-    too large for 18 digits.
+    Thousands separators, currency text, words, infinities and missing-value tokens give
+    NULL, and so does a value too large for 18 digits. The parsers take text whose tokens
+    may or may not have been nulled already: no token matches their patterns.
     """
-    t = F.trim(null_if_missing(c))
+    t = F.trim(_col(c))
     return F.when(t.rlike(_NUMERAL), t.try_cast(DecimalType(18, scale)))
 
 
@@ -61,7 +62,7 @@ def parse_quantity(c: Column | str) -> Column:
 
 def parse_whole(c: Column | str) -> Column:
     """Parse an optionally signed whole numeral after trimming spaces into a bigint."""
-    t = F.trim(null_if_missing(c))
+    t = F.trim(_col(c))
     return F.when(t.rlike(_WHOLE), t.try_cast(LongType()))
 
 
@@ -71,5 +72,5 @@ def parse_date(c: Column | str) -> Column:
     The time part is dropped. Impossible dates (``2025-02-30``), other layouts
     (``31/12/2025``, ``20250105``) and words give NULL.
     """
-    t = null_if_missing(c)
+    t = _col(c)
     return F.when(t.rlike(_ISO_DATE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
