@@ -38,10 +38,11 @@ WINDOW_OFFSETS = (-7, 0)
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    ``one_row`` is a global aggregate, so its size is exactly one row; it is broadcast and
-    joined on a constant key, which adds its columns without a shuffle of ``df``.
+    The row becomes one uncorrelated scalar subquery: Spark runs the aggregate once and
+    uses its value as a constant, so ``df`` is neither joined nor shuffled.
     """
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select(*df.columns, *[F.col(f"_scalars.{c}").alias(c) for c in one_row.columns])
 
 
 def unit_totals(sales: DataFrame, purchases: DataFrame) -> DataFrame:

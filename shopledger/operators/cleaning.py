@@ -120,6 +120,23 @@ def first_rows(df: DataFrame, key: str, order: str = LINE_NO) -> DataFrame:
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def first_valid_rows(parsed: DataFrame, key: str, order: str = LINE_NO) -> DataFrame:
+    """The first *valid* row per ``key``: valid rows rank before invalid ones, then by ``order``.
+
+    Ranking all rows and dropping an invalid winner afterwards (rather than filtering
+    first) keeps the validity test above the window, so the parsed values are computed
+    once, in one projection, instead of again inside a filter pushed into the scan. The
+    rank-1 filter still becomes a partial per-task limit before the shuffle, which also
+    collapses the NULL-id group of rejected rows to one row per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col(INVALID).asc(), F.col(order).asc()))
+    return (
+        parsed.withColumn("_rank", rank)
+        .where((F.col("_rank") == 1) & ~F.col(INVALID))
+        .drop("_rank")
+    )
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col(INVALID))
 
@@ -132,11 +149,11 @@ def clean_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     parsed = parse_feed(raw, feed)
     if feed.key is None:
         return parsed.drop(INVALID)
-    survivors = valid_rows(parsed) if feed.transactional else parsed
-    out = first_rows(survivors, feed.key).drop(INVALID)
-    if REASONS in out.columns:
-        out = out.drop(REASONS)
-    return out
+    if feed.transactional:
+        out = first_valid_rows(parsed.drop(REASONS), feed.key)
+    else:
+        out = first_rows(parsed, feed.key)
+    return out.drop(INVALID)
 
 
 def fill_purchase_costs(purchases: DataFrame, products: DataFrame) -> DataFrame:

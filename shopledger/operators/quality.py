@@ -55,8 +55,8 @@ def output_counts(clean: DataFrame, feed: Feed) -> DataFrame:
 
 
 def quality_row(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Combine the two one-row count tables of a feed into its quality-report row."""
-    row = inputs.join(outputs, "dataset")
+    """Combine the two one-row count tables of a feed into its quality-report row (no join)."""
+    row = attach_scalars(inputs, outputs.drop("dataset"))
     dup = (F.col("input_rows") - F.col("invalid_rows") - F.col("output_rows")).alias("duplicates_removed")
     status = F.when((F.col("invalid_rows") == 0) & (F.col("missing_critical_values") == 0), "PASS").otherwise("WARN")
     return row.select(

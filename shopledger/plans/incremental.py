@@ -48,7 +48,7 @@ def load_sales_batch(spark: SparkSession, store: str, batch: DataFrame, batch_na
     if log is not None and log.where(F.col(BATCH) == batch_name).limit(1).count() > 0:
         return log.where(F.col(BATCH) == batch_name)
     parsed = cleaning.parse_feed(batch, SALES)
-    candidates = cleaning.first_rows(parsed.where(~F.col(INVALID)), SALES.key)
+    candidates = cleaning.first_valid_rows(parsed.drop(cleaning.REASONS), SALES.key)
     existing = stored_sales(spark, store)
     if existing is not None:
         keys = existing.where(F.col(BATCH) != batch_name).select(SALES.key)

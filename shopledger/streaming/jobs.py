@@ -77,11 +77,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def first_row_state(raw_stream: DataFrame, feed: Feed) -> DataFrame:
-    """Per id seen so far: its first valid line (as a struct) and the highest line seen."""
-    valid = cleaning.parse_feed(raw_stream, feed).where(~F.col(INVALID)).drop(INVALID, REASONS)
-    payload = [c for c in valid.columns if c not in (LINE_NO, feed.key)]
-    first = F.min(F.struct(F.col(LINE_NO), *[F.col(c) for c in payload])).alias("first")
-    return valid.groupBy(feed.key).agg(first, F.max(LINE_NO).alias("last_line"))
+    """Per id seen so far: its first valid line as a struct (NULL while it has none).
+
+    Invalid rows contribute NULL to the minimum, so validity is tested in the same
+    projection that parses the row, and ids with only invalid lines never reach the table.
+    """
+    parsed = cleaning.parse_feed(raw_stream, feed).drop(REASONS)
+    payload = [c for c in parsed.columns if c not in (LINE_NO, feed.key, INVALID)]
+    row = F.struct(F.col(LINE_NO), *[F.col(c) for c in payload])
+    return parsed.groupBy(feed.key).agg(F.min(F.when(~F.col(INVALID), row)).alias("first"))
 
 
 def _apply_first_rows(spark: SparkSession, folders: StreamFolders, feed: Feed, products: DataFrame | None):
@@ -91,6 +95,7 @@ def _apply_first_rows(spark: SparkSession, folders: StreamFolders, feed: Feed, p
         high_water = earlier.agg(F.max("high_water")).first()[0] if earlier is not None else None
         high_water = -1 if high_water is None else high_water
         new = batch.where(F.col("first.line_no") > F.lit(high_water)).select(feed.key, "first.*")
+        new = new.where(F.col(feed.key).isNotNull())
         if feed is PURCHASES and products is not None:
             new = cleaning.fill_purchase_costs(new, products)
         if feed is CREDIT:
