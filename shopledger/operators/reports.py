@@ -175,10 +175,16 @@ def revenue_by_customer_type(fact_sales: DataFrame, customers: DataFrame) -> Dat
     """Monthly sales, distinct buying customers and revenue per customer type.
 
     Walk-in sales (no customer) and sales to unknown customers fall in the NULL type.
+    Walk-in lines - more than half of all sales - skip the join altogether: joined on a
+    NULL key they would all land in one task and could never match anyway.
     """
     types = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_type")
+    known = fact_sales.where(F.col("customer_id").isNotNull()).join(types, "customer_id", "left")
+    walk_in = fact_sales.where(F.col("customer_id").isNull()).withColumn("customer_type", F.lit(None).cast("string"))
+    cols = ["sale_date", "customer_id", "customer_type", "revenue"]
     return (
-        fact_sales.join(types, "customer_id", "left")
+        known.select(*cols)
+        .unionByName(walk_in.select(*cols))
         .groupBy(month_label("sale_date").alias("month"), "customer_type")
         .agg(
             F.count(F.lit(1)).alias("sales"),
