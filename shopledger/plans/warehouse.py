@@ -19,7 +19,6 @@ from shopledger.sources.feeds import (
     CREDIT,
     CUSTOMERS,
     FESTIVALS,
-    MASTER_FEEDS,
     PAYMENTS,
     PRODUCTS,
     PURCHASES,
@@ -44,8 +43,8 @@ class Shop:
     those are used instead of cleaning the raw feeds again.
     """
 
-    def __init__(self, raw: dict[str, DataFrame] | None = None, clean_tables: dict[str, DataFrame] | None = None):
-        self.raw = raw or {}
+    def __init__(self, raw=None, clean_tables: dict[str, DataFrame] | None = None):
+        self.raw = raw if raw is not None else {}
         self._clean = dict(clean_tables or {})
 
     @classmethod
@@ -164,5 +163,3 @@ class Shop:
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
-
-__all__ = ["Shop", "WAREHOUSE_TABLES", "CLEAN_FEED_ORDER", "QUALITY_FEEDS", "MASTER_FEEDS"]

@@ -9,6 +9,8 @@ rules depend on them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,34 @@ def read_feed(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
     return conform(spark.read.parquet(table_path(source_dir, feed.table)), feed)
 
 
-def read_feeds(spark: SparkSession, source_dir: str, feeds=ALL_FEEDS) -> dict[str, DataFrame]:
-    """All landed feeds, keyed by raw table name."""
-    return {f.table: read_feed(spark, source_dir, f) for f in feeds}
+class LandedFeeds(Mapping):
+    """Landed feeds of one folder, keyed by raw table name, each read on first use.
+
+    A report touching two feeds then reads (and lists, and resolves the schema of) only
+    those two tables.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, feeds=ALL_FEEDS):
+        self._spark = spark
+        self._source_dir = source_dir
+        self._feeds = {f.table: f for f in feeds}
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._read:
+            self._read[table] = read_feed(self._spark, self._source_dir, self._feeds[table])
+        return self._read[table]
+
+    def __iter__(self):
+        return iter(self._feeds)
+
+    def __len__(self) -> int:
+        return len(self._feeds)
+
+
+def read_feeds(spark: SparkSession, source_dir: str, feeds=ALL_FEEDS) -> LandedFeeds:
+    """All landed feeds, keyed by raw table name (each read when first used)."""
+    return LandedFeeds(spark, source_dir, feeds)
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
