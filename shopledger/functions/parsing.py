@@ -18,11 +18,22 @@ MONEY = DecimalType(18, 2)
 QUANTITY = DecimalType(18, 3)
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, optional exponent.
-_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An optionally signed whole numeral.
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE = "^[+-]?[0-9]+$"
 # An ISO calendar date, optionally followed by a clock time after a space or a 'T'.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+
+# Each helper accepts a column name or a Column. Given a name it builds the expression
+# from SQL text, which the JVM parses in one call: the same expression built node by
+# node from Python costs dozens of calls, and the cleaners build it for every column of
+# every feed.
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,13 +42,23 @@ def _col(c: Column | str) -> Column:
 
 def null_if_missing(c: Column | str) -> Column:
     """NULL when the text is NULL or one of the missing-value tokens, else the text unchanged."""
-    c = _col(c)
+    if isinstance(c, str):
+        n = _name(c)
+        return F.expr(f"CASE WHEN {n} IN ({_TOKENS_SQL}) THEN NULL ELSE {n} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
+def text_or_null(c: str) -> Column:
+    """A column read as text, with the missing-value tokens turned into NULL."""
+    n = f"CAST({_name(c)} AS STRING)"
+    return F.expr(f"CASE WHEN {n} IN ({_TOKENS_SQL}) THEN NULL ELSE {n} END")
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the raw text is NULL or a missing-value token (never NULL itself)."""
-    c = _col(c)
+    if isinstance(c, str):
+        n = _name(c)
+        return F.expr(f"({n} IS NULL OR {n} IN ({_TOKENS_SQL}))")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
@@ -48,7 +69,10 @@ def parse_decimal(c: Column | str, scale: int) -> Column:
     NULL, and so does a value too large for 18 digits. The parsers take text whose tokens
     may or may not have been nulled already: no token matches their patterns.
     """
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        t = f"trim({_name(c)})"
+        return F.expr(f"CASE WHEN {t} RLIKE '{_NUMERAL}' THEN TRY_CAST({t} AS DECIMAL(18,{scale})) END")
+    t = F.trim(c)
     return F.when(t.rlike(_NUMERAL), t.try_cast(DecimalType(18, scale)))
 
 
@@ -62,7 +86,10 @@ def parse_quantity(c: Column | str) -> Column:
 
 def parse_whole(c: Column | str) -> Column:
     """Parse an optionally signed whole numeral after trimming spaces into a bigint."""
-    t = F.trim(_col(c))
+    if isinstance(c, str):
+        t = f"trim({_name(c)})"
+        return F.expr(f"CASE WHEN {t} RLIKE '{_WHOLE}' THEN TRY_CAST({t} AS BIGINT) END")
+    t = F.trim(c)
     return F.when(t.rlike(_WHOLE), t.try_cast(LongType()))
 
 
@@ -72,5 +99,7 @@ def parse_date(c: Column | str) -> Column:
     The time part is dropped. Impossible dates (``2025-02-30``), other layouts
     (``31/12/2025``, ``20250105``) and words give NULL.
     """
-    t = _col(c)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    if isinstance(c, str):
+        n = _name(c)
+        return F.expr(f"CASE WHEN {n} RLIKE '{_ISO_DATE}' THEN try_to_date(substring({n}, 1, 10), 'yyyy-MM-dd') END")
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))

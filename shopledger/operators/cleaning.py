@@ -53,16 +53,15 @@ AMOUNT_TYPE = DecimalType(28, 5)
 
 def parse_value(column: str, kind: str) -> Column:
     """The typed value of one raw text column, without any default applied."""
-    c = F.col(column)
     if kind == MONEY:
-        return parse_money(c)
+        return parse_money(column)
     if kind == QUANTITY:
-        return parse_quantity(c)
+        return parse_quantity(column)
     if kind == DATE:
-        return parse_date(c)
+        return parse_date(column)
     if kind == WHOLE:
-        return parse_whole(c)
-    return c
+        return parse_whole(column)
+    return F.col(column)
 
 
 def _rule_checks(feed: Feed) -> list[tuple[str, Column]]:
@@ -97,18 +96,19 @@ def parse_feed(raw: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFrame:
     if keep_raw:
         pairs = [x for c in feed.column_names for x in (F.lit(c), F.col(c))]
         landing.append(F.create_map(*pairs).alias("raw_values"))
-    df = raw.select(*typed, *landing)
     if not feed.transactional:
-        return df.withColumn(INVALID, F.lit(False))
+        return raw.select(*typed, *landing, F.lit(False).alias(INVALID))
+    # The rules read the typed values, so they are evaluated over the typed projection.
+    df = raw.select(*typed, *landing)
     checks = _rule_checks(feed)
     invalid = checks[0][1]
     for _, cond in checks[1:]:
         invalid = invalid | cond
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]))
-    df = df.withColumn(INVALID, invalid).withColumn(REASONS, reasons)
+    extra = [invalid.alias(INVALID), reasons.alias(REASONS)]
     if feed is PURCHASES:
-        df = df.withColumn(COST_WAS_MISSING, F.col("unit_cost").isNull())
-    return df
+        extra.append(F.col("unit_cost").isNull().alias(COST_WAS_MISSING))
+    return df.select("*", *extra)
 
 
 def first_rows(df: DataFrame, key: str, order: str = LINE_NO) -> DataFrame:

@@ -64,11 +64,41 @@ def quality_row(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(raw: dict[str, DataFrame], clean: dict[str, DataFrame], feeds: tuple[Feed, ...]) -> DataFrame:
-    """One row per feed (keyed by raw table name in ``raw`` and by dataset name in ``clean``)."""
-    return _union(
-        [quality_row(input_counts(raw[f.table], f), output_counts(clean[f.dataset], f)) for f in feeds]
+def transaction_counts(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The quality row of a sales, payments or credit feed from one aggregate pass.
+
+    Its clean rows are exactly the distinct ids among valid rows, so no ranking is needed:
+    a two-level distinct count (combined per task before the shuffle) gives the output.
+    """
+    parsed = parse_feed(raw, feed)
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(F.col(INVALID)).alias("invalid_rows"),
+        F.count_distinct(F.when(~F.col(INVALID), F.col(feed.key))).alias("output_rows"),
+    ).select(
+        F.lit(feed.dataset).alias("dataset"), "input_rows", "invalid_rows", "output_rows",
+        F.lit(0).cast("bigint").alias("missing_critical_values"),
     )
+    dup = (F.col("input_rows") - F.col("invalid_rows") - F.col("output_rows")).alias("duplicates_removed")
+    status = F.when(F.col("invalid_rows") == 0, "PASS").otherwise("WARN")
+    return counts.select(
+        "dataset", "input_rows", "output_rows", dup, "invalid_rows", "missing_critical_values", status.alias("status")
+    )
+
+
+def quality_report(raw, clean: dict[str, DataFrame], feeds: tuple[Feed, ...]) -> DataFrame:
+    """One row per feed (keyed by raw table name in ``raw`` and by dataset name in ``clean``).
+
+    Masters and purchases report missing values of the rows the cleaner keeps, so they
+    count their clean tables; the other transaction feeds need only one aggregate.
+    """
+    rows = []
+    for f in feeds:
+        if f.transactional and f is not PURCHASES:
+            rows.append(transaction_counts(raw[f.table], f))
+        else:
+            rows.append(quality_row(input_counts(raw[f.table], f), output_counts(clean[f.dataset], f)))
+    return _union(rows)
 
 
 def rejected_rows(raw: dict[str, DataFrame], feeds: tuple[Feed, ...], keep_raw: bool = False) -> DataFrame:

@@ -35,6 +35,17 @@ WAREHOUSE_TABLES = (
 QUALITY_FEEDS = (PRODUCTS, CUSTOMERS, SUPPLIERS, SALES, PAYMENTS, PURCHASES, CREDIT)
 
 
+class _LazyClean(dict):
+    """Clean feeds of a ``Shop`` built only when looked up."""
+
+    def __init__(self, shop: "Shop"):
+        super().__init__()
+        self._shop = shop
+
+    def __missing__(self, dataset: str) -> DataFrame:
+        return getattr(self._shop, dataset)
+
+
 class Shop:
     """Lazily built tables of one data set.
 
@@ -104,7 +115,7 @@ class Shop:
     # --- quality --------------------------------------------------------------------------
 
     def quality_report(self) -> DataFrame:
-        clean = {f.dataset: getattr(self, f.dataset) for f in QUALITY_FEEDS}
+        clean = _LazyClean(self)
         return quality.quality_report(self.raw, clean, QUALITY_FEEDS)
 
     def rejected_rows(self, keep_raw: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.functions.parsing import null_if_missing
+from shopledger.functions.parsing import text_or_null
 from shopledger.sources.feeds import ALL_FEEDS, LINE_NO, RECEIVED_AT, Feed
 
 
@@ -40,7 +40,7 @@ def conform(df: DataFrame, feed: Feed) -> DataFrame:
         elif name == RECEIVED_AT and name in landing:
             out.append(F.col(name).cast("timestamp").alias(name))
         else:
-            out.append(null_if_missing(F.col(name).cast("string")).alias(name))
+            out.append(text_or_null(name).alias(name))
     return df.select(*out)
 
 
