@@ -97,9 +97,10 @@ def parse_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` with an optional `` HH:mm:ss`` / ``THH:mm:ss`` suffix into a date.
 
     The time part is dropped. Impossible dates (``2025-02-30``), other layouts
-    (``31/12/2025``, ``20250105``) and words give NULL.
+    (``31/12/2025``, ``20250105``) and words give NULL. The pattern fixes the layout, so
+    the plain date cast (which checks the calendar) is enough to read it.
     """
     if isinstance(c, str):
         n = _name(c)
-        return F.expr(f"CASE WHEN {n} RLIKE '{_ISO_DATE}' THEN try_to_date(substring({n}, 1, 10), 'yyyy-MM-dd') END")
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+        return F.expr(f"CASE WHEN {n} RLIKE '{_ISO_DATE}' THEN TRY_CAST(substring({n}, 1, 10) AS DATE) END")
+    return F.when(c.rlike(_ISO_DATE), F.substring(c, 1, 10).try_cast("date"))
