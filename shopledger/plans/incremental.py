@@ -6,7 +6,7 @@ The store is a folder with two tables:
 * ``batches`` - one row per loaded batch with its counts.
 
 A batch adds only its first valid line per sale id, and only for sale ids not stored
-yet (an anti-join that reads just the stored ``sale_id`` column). The batch folder is
+yet (found by reading just the stored ``sale_id`` column). The batch folder is
 written before the log row, and the anti-join excludes the batch's own folder, so a load
 that stopped half way can be repeated; once the log row exists, loading the same batch
 again changes nothing.
@@ -51,8 +51,14 @@ def load_sales_batch(spark: SparkSession, store: str, batch: DataFrame, batch_na
     candidates = cleaning.first_valid_rows(parsed.drop(cleaning.REASONS), SALES.key)
     existing = stored_sales(spark, store)
     if existing is not None:
-        keys = existing.where(F.col(BATCH) != batch_name).select(SALES.key)
-        candidates = candidates.join(keys, SALES.key, "left_anti")
+        # First find which of the batch's ids are stored already: a semi-join of the stored
+        # id column against the batch's ids, which Spark can run by broadcasting the
+        # batch's ids when its measured size allows instead of shuffling the whole store.
+        # Only that small overlap is then removed from the batch.
+        batch_keys = candidates.select(SALES.key)
+        stored_keys = existing.where(F.col(BATCH) != batch_name).select(SALES.key)
+        overlap = stored_keys.join(batch_keys, SALES.key, "left_semi").distinct()
+        candidates = candidates.join(overlap, SALES.key, "left_anti")
     columns = SALES.column_names + [LINE_NO]
     candidates.select(*columns).write.mode("overwrite").parquet(f"{store}/sales/{BATCH}={batch_name}")
     added = spark.read.parquet(f"{store}/sales/{BATCH}={batch_name}").agg(F.count(F.lit(1)).alias("added_rows"))
