@@ -19,6 +19,8 @@ QUANTITY = DecimalType(18, 3)
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, optional exponent.
 _NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A numeral whose digits are all zero: zero whatever its exponent.
+_ZERO = "^[+-]?(0+([.]0*)?|[.]0+)([eE][+-]?[0-9]+)?$"
 # An optionally signed whole numeral.
 _WHOLE = "^[+-]?[0-9]+$"
 # An ISO calendar date, optionally followed by a clock time after a space or a 'T'.
@@ -69,11 +71,17 @@ def parse_decimal(c: Column | str, scale: int) -> Column:
     NULL, and so does a value too large for 18 digits. The parsers take text whose tokens
     may or may not have been nulled already: no token matches their patterns.
     """
+    # The decimal cast refuses a zero written with a large exponent (0e125), so zero is
+    # recognised by its digits when the cast gives nothing.
     if isinstance(c, str):
         t = f"trim({_name(c)})"
-        return F.expr(f"CASE WHEN {t} RLIKE '{_NUMERAL}' THEN TRY_CAST({t} AS DECIMAL(18,{scale})) END")
+        zero = f"CASE WHEN {t} RLIKE '{_ZERO}' THEN CAST(0 AS DECIMAL(18,{scale})) END"
+        return F.expr(
+            f"CASE WHEN {t} RLIKE '{_NUMERAL}' THEN coalesce(TRY_CAST({t} AS DECIMAL(18,{scale})), {zero}) END"
+        )
     t = F.trim(c)
-    return F.when(t.rlike(_NUMERAL), t.try_cast(DecimalType(18, scale)))
+    zero = F.when(t.rlike(_ZERO), F.lit(0).cast(DecimalType(18, scale)))
+    return F.when(t.rlike(_NUMERAL), F.coalesce(t.try_cast(DecimalType(18, scale)), zero))
 
 
 def parse_money(c: Column | str) -> Column:
