@@ -11,9 +11,9 @@ The forecast multiplies three factors, each estimated with ordinary aggregates:
   them, measured on past festivals (1 when there is no history).
 
 The horizon is ``horizon_days`` days after the last sale date. Products expand to their
-horizon days with ``explode(sequence(...))`` - one output row per product and day - and
-the two shared factor tables are bounded (7 weekdays; festivals x 8 days) so they are
-joined by broadcast.
+horizon days with ``explode(sequence(...))`` - one output row per product and day. The
+weekday table has at most 7 rows and is broadcast; the festival-day tables grow with the
+festival calendar, so Spark chooses their join from their measured size.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def festival_factor(fact_sales: DataFrame, festivals: DataFrame) -> DataFrame:
     days = starts.select(
         "start_date", F.explode(F.sequence(F.lit(FESTIVAL_BASELINE[0]), F.lit(FESTIVAL_WINDOW[1]))).alias("offset")
     ).withColumn("sale_date", F.date_add("start_date", F.col("offset")))
-    joined = daily.join(F.broadcast(days), "sale_date")
+    joined = daily.join(days, "sale_date")
     in_window = F.col("offset").between(*FESTIVAL_WINDOW)
     window_days = FESTIVAL_WINDOW[1] - FESTIVAL_WINDOW[0] + 1
     base_days = FESTIVAL_BASELINE[1] - FESTIVAL_BASELINE[0] + 1
@@ -93,7 +93,7 @@ def demand_forecast(
     out = (
         days.withColumn("weekday", F.weekday("forecast_date"))
         .join(F.broadcast(weekday_factors(fact_sales)), "weekday", "left")
-        .join(F.broadcast(festival_days), "forecast_date", "left")
+        .join(festival_days, "forecast_date", "left")
     )
     out = attach_scalars(out, festival_factor(fact_sales, festivals))
     lift = F.when(F.col("in_festival"), F.col("festival_factor")).otherwise(F.lit(1.0))
