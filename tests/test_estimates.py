@@ -92,3 +92,39 @@ def test_segments_separate_clearly_different_customers(spark):
     for r in out:
         by_group.setdefault(int(r.customer_id[1:]) < 20, set()).add(r.segment)
     assert len(by_group[True]) == 1 and len(by_group[False]) == 1 and by_group[True] != by_group[False]
+
+
+def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark, data_root):
+    shop = Shop.from_dir(spark, os.path.join(data_root, "sf0.01"))
+    facts = shop.fact_sales.where(F.col("quantity").isNotNull())
+    last = facts.agg(F.max("sale_date")).first()[0]
+    cutoff = last - dt.timedelta(days=28)
+    train = facts.where(F.col("sale_date") <= F.lit(cutoff))
+    predicted = forecast.demand_forecast(train, shop.products, shop.festivals, horizon_days=28)
+    actual = (
+        facts.where(F.col("sale_date") > F.lit(cutoff))
+        .groupBy("product_id", F.col("sale_date").alias("forecast_date"))
+        .agg(F.sum("quantity").cast("double").alias("actual"))
+    )
+    # Purchases are planned on the units of the whole horizon, so score per-product totals.
+    totals = (
+        predicted.join(actual, ["product_id", "forecast_date"], "left")
+        .fillna(0.0, ["actual"])
+        .groupBy("product_id")
+        .agg(F.sum("forecast_units").alias("predicted"), F.sum("actual").alias("actual"))
+    )
+    recent = (
+        train.where(F.col("sale_date") > F.lit(cutoff - dt.timedelta(days=28)))
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast("double").alias("last_weeks"))
+    )
+    scored = totals.join(recent, "product_id", "left").fillna(0.0, ["last_weeks"])
+    errors = scored.agg(
+        F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("actual"))).alias("zero"),
+        F.avg(F.abs(F.col("last_weeks") - F.col("actual"))).alias("repeat"),
+    ).first()
+    # Sparse demand: the model must clearly beat forecasting nothing, and stay on par with
+    # repeating the last four weeks (it also has to place festival and weekday swings).
+    assert errors.model < errors.zero
+    assert errors.model <= 1.05 * errors.repeat
