@@ -181,7 +181,7 @@ def add_outstanding(credit: DataFrame) -> DataFrame:
     return credit.withColumn("outstanding_amount", F.when(diff < 0, zero).otherwise(diff))
 
 
-def contract_columns(feed: Feed) -> list[str]:
+def published_columns(feed: Feed) -> list[str]:
     cols = feed.column_names
     if feed is CREDIT:
         cols = cols + ["outstanding_amount"]

@@ -106,7 +106,7 @@ class Shop:
     def clean(self, dataset: str) -> DataFrame:
         """A clean feed with exactly its published columns."""
         feed = {f.dataset: f for f in ALL_FEEDS}[dataset]
-        return getattr(self, dataset).select(*cleaning.contract_columns(feed))
+        return getattr(self, dataset).select(*cleaning.published_columns(feed))
 
     def clean_with_helpers(self, dataset: str) -> DataFrame:
         """A clean feed including helper columns (``line_no``, ``cost_was_missing``...)."""

@@ -100,7 +100,7 @@ def _apply_first_rows(spark: SparkSession, folders: StreamFolders, feed: Feed, p
             new = cleaning.fill_purchase_costs(new, products)
         if feed is CREDIT:
             new = cleaning.add_outstanding(new)
-        ordered = [c for c in cleaning.contract_columns(feed) if c in new.columns]
+        ordered = [c for c in cleaning.published_columns(feed) if c in new.columns]
         helpers = [c for c in (LINE_NO, RECEIVED_AT, COST_WAS_MISSING) if c in new.columns]
         target = f"{folders.clean(feed)}/{BATCH}={batch_id}"
         new.select(*ordered, *helpers).write.mode("overwrite").parquet(target)
@@ -272,8 +272,8 @@ def finish_outstanding(df: DataFrame) -> DataFrame:
 
 
 def stored_clean(spark: SparkSession, folders: StreamFolders, feed: Feed) -> DataFrame:
-    """The clean rows appended so far (contract columns)."""
-    cols = cleaning.contract_columns(feed)
+    """The clean rows appended so far (published columns)."""
+    cols = cleaning.published_columns(feed)
     return spark.read.parquet(folders.clean(feed)).select(*cols)
 
 
