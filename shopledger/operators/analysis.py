@@ -19,10 +19,6 @@ INVENTORY_COLUMNS = [
     "current_stock_estimate", "avg_daily_sales", "estimated_days_remaining", "stock_status",
 ]
 RECONCILIATION_COLUMNS = ["date", "sales_total", "payment_total", "difference", "status"]
-FESTIVAL_COLUMNS = [
-    "festival_id", "festival_name", "product_id", "baseline_units", "festival_window_units",
-    "demand_change_pct",
-]
 
 # Stock thresholds in days of cover, and the cover reported for a product that does not sell.
 CRITICAL_DAYS = 3.0

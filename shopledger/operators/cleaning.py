@@ -45,9 +45,6 @@ INVALID = "is_invalid"
 REASONS = "reasons"
 COST_WAS_MISSING = "cost_was_missing"
 
-# Rejection rules in the order they are reported.
-RULE_ORDER = ("missing_id", "missing_reference", "missing_date", "bad_quantity", "bad_amount")
-
 AMOUNT_TYPE = DecimalType(28, 5)
 
 

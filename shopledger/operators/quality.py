@@ -15,11 +15,6 @@ from shopledger.operators.analysis import attach_scalars
 from shopledger.operators.cleaning import COST_WAS_MISSING, INVALID, REASONS, parse_feed, parse_value
 from shopledger.sources.feeds import PURCHASES, Feed
 
-QUALITY_COLUMNS = [
-    "dataset", "input_rows", "output_rows", "duplicates_removed", "invalid_rows",
-    "missing_critical_values", "status",
-]
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
