@@ -5,8 +5,9 @@ fixes how many shingles two similar sets can differ in. The shingles are dealt i
 groups of three parts that two similar sets differ at most once in some group, and so agree on
 two of its three parts: every pair of parts of every group is one signature. An agreement on
 empty parts says nothing, so there are some groups to spare; a set with too many thin groups in
-a band also gives its first fifth of shingles in hash order, one of which a similar set must
-share. No similar pair is missed. Each candidate pair is checked on its whole sets, unless the
+a band also gives its rarest fifth of shingles, one of which a similar set must share. (Which
+shingles count as rare changes only the number of candidates: common passages are counted
+beforehand so that they don't bring together all texts that hold them.) No similar pair is missed. Each candidate pair is checked on its whole sets, unless the
 numbers of shingles in a few hash ranges already differ too much.
 
 Texts with equal sets are one class from the start. Within a signature, classes are first
@@ -34,9 +35,15 @@ SHARED, OF = 4, 5
 #: two similar sizes always have a band in common.
 BAND_STEP, BAND_WIDTH = 1.6, 2.0
 SPARE_GROUPS = 0.3
+#: So many of the most frequent shingles are known to all tasks (16 bytes each), if they occur at
+#: least so often in a batch of texts.
+COMMON_SHINGLES, COMMON_IN_BATCH = 200_000, 4
 #: Up to so many ids (8 bytes each) are sent to every task to pick out their texts.
 BROADCAST_IDS = 2_000_000
 
+#: Hash ranges whose shingles are counted to rule out pairs.
+RANGES = 64
+
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 BYTE_CODES[[32, *range(9, 14)]] = 0
@@ -90,10 +97,23 @@ def set_id(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements).sum(dtype=np.uint64) + np.uint64(len(elements))], dtype=np.uint64))[0].view(np.int64))
 
 
-def signatures(elements: np.ndarray) -> np.ndarray:
+Common = tuple[np.ndarray, np.ndarray]
+NONE_COMMON: Common = (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
+
+
+def rarest(elements: np.ndarray, common: Common) -> np.ndarray:
+    """As many shingles as a similar set cannot lack altogether, common ones (sorted, with their numbers) last."""
+    wanted = len(elements) - -(-len(elements) * SHARED // OF) + 1
+    known, numbers = common
+    if not len(known):
+        return elements[:wanted]
+    at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
+    return elements[np.argsort(np.where(known[at] == elements, numbers[at], 0), kind="stable")[:wanted]]
+
+
+def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray:
     """The signatures of a set; two similar, unequal sets have at least one in common."""
     size, out = len(elements), []
-    first = elements[: size - -(-size * SHARED // OF) + 1]
     sums = np.append(np.uint64(0), np.cumsum(mix(elements ^ np.uint64(FACTOR)), dtype=np.uint64))
     band, start = 0, 1.0
     while start <= size:
@@ -112,7 +132,7 @@ def signatures(elements: np.ndarray) -> np.ndarray:
             tags = np.arange(3 * groups, dtype=np.uint64) * np.uint64(64) + np.uint64(band)
             out.append(mix(pairs + mix(tags))[full])
             if (~full).reshape(3, groups).any(axis=0).sum() > spare:
-                out.append(mix(first + np.uint64(band + 1)))
+                out.append(mix(rarest(elements, common) + np.uint64(band + 1)))
         band, start = band + 1, start * BAND_STEP
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
@@ -127,8 +147,30 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return map_texts(docs, [StructField("n_shingles", LongType()), StructField("set_id", LongType())], lambda: describe)
 
 
+def common_shingles(docs: DataFrame) -> Common:
+    """The most frequent shingles of all texts, sorted, and how often they occur."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {}
+            for value in batch.column(0):
+                if len(found := shingles(value.as_py() or "")):
+                    sets.setdefault((len(found), int(found[0]), int(found[-1])), found)
+            shingle, n = np.unique(np.concatenate([*sets.values(), NONE_COMMON[0]]), return_counts=True)
+            often = n >= COMMON_IN_BATCH
+            arrays = [pa.array(shingle[often].view(np.int64)), pa.array(n[often].astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["shingle", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
+    known = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    return known[order], top["n"].to_numpy(np.int64)[order]
+
+
 def document_signatures(docs: DataFrame) -> DataFrame:
     """Rows of (signature, set_id); a set that comes up again in the same task is left out."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, rows, owners, held = set(), [], [], 0
@@ -141,7 +183,7 @@ def document_signatures(docs: DataFrame) -> DataFrame:
                 if not len(elements) or (own := set_id(elements)) in done:
                     continue
                 done.add(own)
-                rows.append(signatures(elements))
+                rows.append(signatures(elements, common.value))
                 owners.append(np.full(len(rows[-1]), own, dtype=np.int64).view(np.uint64))
                 held += len(rows[-1])
                 if held > 200_000:
@@ -188,22 +230,16 @@ def joined_groups(links: DataFrame) -> DataFrame:
     return labels
 
 
-def outline(elements: np.ndarray) -> bytes:
-    """How many shingles lie in each of 2^i equal hash ranges (255: or more), about six in one."""
-    bits = max(0, int(np.log2(max(1, len(elements)) / 4)))
-    ranges = (elements >> np.uint64(63 - bits)) >> np.uint64(1)
-    return np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+def outline(elements: np.ndarray) -> np.ndarray:
+    """How many shingles lie in each of ``RANGES`` equal hash ranges."""
+    return np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32)
 
 
-def may_be_similar(x: bytes, y: bytes, size: int) -> bool:
-    """False if the outlines of two sets of ``size`` shingles together rule out similarity."""
-    a, b = (np.frombuffer(v, dtype=np.uint8).astype(np.int64) for v in (x, y))
-    if len(a) != len(b):
-        if max(a.max(), b.max()) == 255:
-            return True
-        n = min(len(a), len(b))
-        a, b = a.reshape(n, -1).sum(axis=1), b.reshape(n, -1).sum(axis=1)
-    return (OF + SHARED) * int(np.abs(a - b).sum()) <= (OF - SHARED) * size
+def may_be_similar():
+    """Whether sizes and outlines of two sets, a and b, leave them a chance to be similar."""
+    differ = F.aggregate(F.zip_with("a_outline", "b_outline", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, d: t + d)
+    sizes = OF * F.least("a_n", "b_n") >= SHARED * F.greatest("a_n", "b_n")
+    return F.when(sizes, (OF + SHARED) * differ <= (OF - SHARED) * (F.col("a_n") + F.col("b_n"))).otherwise(False)
 
 
 def are_similar(x: bytes, y: bytes) -> bool:
@@ -212,25 +248,19 @@ def are_similar(x: bytes, y: bytes) -> bool:
     return OF * common >= SHARED * (len(a) + len(b) - common)
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar; ``sets`` has set_id, n, outline and elements."""
+def side(sets: DataFrame, end: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
 
-    @F.arrow_udf("boolean")
-    def possible(x: pa.Array, y: pa.Array, size: pa.Array) -> pa.Array:
-        return pa.array(map(may_be_similar, x.to_pylist(), y.to_pylist(), size.to_pylist()), type=pa.bool_())
+
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar; ``sets`` has set_id and elements."""
 
     @F.arrow_udf("boolean")
     def certain(x: pa.Array, y: pa.Array) -> pa.Array:
         return pa.array((are_similar(a.as_py(), b.as_py()) for a, b in zip(x, y)), type=pa.bool_())
 
-    def ends(rows: DataFrame, *columns: str) -> DataFrame:
-        for e in ("a", "b"):
-            rows = rows.join(sets.select(F.col("set_id").alias(e), *[F.col(c).alias(f"{e}_{c}") for c in columns]), e)
-        return rows
-
-    near = ends(pairs, "n", "outline").where(OF * F.least("a_n", "b_n") >= SHARED * F.greatest("a_n", "b_n"))
-    near = stored(near.where(possible("a_outline", "b_outline", F.col("a_n") + F.col("b_n"))).select("a", "b"), "near-pairs")
-    return ends(near, "elements").where(certain("a_elements", "b_elements")).select("a", "b")
+    both = pairs.join(side(sets, "a", "elements"), "a").join(side(sets, "b", "elements"), "b")
+    return both.where(certain("a_elements", "b_elements")).select("a", "b")
 
 
 def elements_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -244,7 +274,7 @@ def elements_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 arrays = [
                     part.column(0),
                     pa.array([len(e) for e in found], pa.int64()),
-                    pa.array([outline(e) for e in found], pa.binary()),
+                    pa.array([outline(e) for e in found], pa.list_(pa.int32())),
                     pa.array([e.tobytes() for e in found], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(arrays, names=["set_id", "n", "outline", "elements"])
@@ -252,7 +282,7 @@ def elements_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    return texts.mapInArrow(pack, "set_id long, n long, outline binary, elements binary")
+    return texts.mapInArrow(pack, "set_id long, n long, outline array<int>, elements binary")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -268,24 +298,35 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     wanted = first.join(shared.select("set_id").distinct(), "set_id", "left_semi")
     sets = stored(elements_of(docs, wanted).dropDuplicates(["set_id"]), "candidate-sets")
 
+    def close(pairs: DataFrame) -> DataFrame:
+        ends = pairs.join(side(sets, "a", "n", "outline"), "a").join(side(sets, "b", "n", "outline"), "b")
+        return stored(ends.where(may_be_similar()).select("a", "b"), "close-pairs")
+
     # 1. each set with the smallest set that it shares any signature with
     with_least = shared.where("set_id != least").groupBy(F.col("set_id").alias("a"))
-    links = stored(similar(with_least.agg(F.min("least").alias("b")), sets), "links")
-    # 2. with the smallest set of its other signatures, 3. with all others: only where still apart
-    for step in ("least", "all"):
-        groups = joined_groups(links)
-        label = lambda end: groups.select(F.col("set_id").alias(end), F.col("group").alias(f"{end}_group"))
-        if step == "least":
-            pairs = shared.where("set_id != least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct()
-            pairs = pairs.join(label("a"), "a", "left").join(label("b"), "b", "left")
-        else:
-            placed = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-            mixed = placed.groupBy("signature").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-            rest = stored(placed.join(mixed.select("signature"), "signature", "left_semi").where("set_id != least"), "apart")
-            end = lambda e: rest.select("signature", F.col("set_id").alias(e), F.col("group").alias(f"{e}_group"))
-            pairs = end("a").join(end("b"), "signature").where("a < b").drop("signature").distinct()
-        apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-        links = stored(links.union(similar(pairs.where(apart).select("a", "b"), sets)), "links")
+    links = stored(similar(close(with_least.agg(F.min("least").alias("b"))), sets), "links")
+    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+
+    # 2. with the smallest set of its other signatures, where they are still in different groups
+    groups = stored(joined_groups(links), "groups")
+    pairs = shared.where("set_id != least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct()
+    pairs = pairs.join(side(groups, "a", "group"), "a", "left").join(side(groups, "b", "group"), "b", "left")
+    links = stored(links.union(similar(close(pairs.where(apart).select("a", "b")), sets)), "links")
+
+    # 3. with all sets of its signatures, where they are still in different groups
+    groups = stored(joined_groups(links), "groups")
+    placed = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    mixed = placed.groupBy("signature").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
+    rest = placed.join(mixed.select("signature"), "signature", "left_semi").where("set_id != least")
+    # Sixteen plain columns rule out unlike pairs within the join's generated code.
+    wide = [f"r{i}" for i in range(0, RANGES, 4)]
+    ranges = [sum(F.col("outline")[i + j] for j in range(4)).alias(f"r{i}") for i in range(0, RANGES, 4)]
+    rest = stored(rest.join(sets.select("set_id", "n", *ranges), "set_id"), "apart")
+    end = lambda e: side(rest, e, "group", "n", "signature", *wide).withColumnRenamed(f"{e}_signature", "signature")
+    differ = sum(F.abs(F.col(f"a_{r}") - F.col(f"b_{r}")) for r in wide)
+    near = (OF + SHARED) * differ <= (OF - SHARED) * (F.col("a_n") + F.col("b_n"))
+    pairs = end("a").join(end("b"), "signature").where((F.col("a") < F.col("b")) & apart & near).select("a", "b").distinct()
+    links = stored(links.union(similar(close(pairs), sets)), "links")
 
     groups = joined_groups(links)
     placed = described.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from shopledger.llm.similar_texts import document_groups, may_be_similar, outline, signatures, similar_groups
+from shopledger.llm.similar_texts import NONE_COMMON, document_groups, outline, signatures, similar_groups
 
 
 def word_sets(texts):
@@ -52,8 +52,10 @@ def test_every_similar_pair_shares_a_signature():
             common = len(np.intersect1d(a, b))
             if 5 * common < 4 * (len(a) + len(b) - common) or len(a) == len(b) == common:
                 continue
-            assert len(np.intersect1d(signatures(a), signatures(b))), (size, drop, add)
-            assert may_be_similar(outline(a), outline(b), len(a) + len(b))
+            some = np.sort(rng.permutation(np.union1d(a, b))[: size // 2])
+            for common in (NONE_COMMON, (some, rng.integers(1, 99, len(some)))):
+                assert len(np.intersect1d(signatures(a, common), signatures(b, common))), (size, drop, add)
+            assert 9 * np.abs(outline(a) - outline(b)).sum() <= len(a) + len(b)
 
 
 def test_chains_copies_and_odd_rows(spark):
