@@ -17,14 +17,16 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None",
 MONEY = DecimalType(18, 2)
 QUANTITY = DecimalType(18, 3)
 
+# Each pattern ends where the text ends: ``$`` alone would allow a last line break.
+_END = "$(?!(?s:.))"
 # A plain decimal numeral: optional sign, digits with an optional fraction, optional exponent.
-_NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + _END
 # A numeral whose digits are all zero: zero whatever its exponent.
-_ZERO = "^[+-]?(0+([.]0*)?|[.]0+)([eE][+-]?[0-9]+)?$"
+_ZERO = "^[+-]?(0+([.]0*)?|[.]0+)([eE][+-]?[0-9]+)?" + _END
 # An optionally signed whole numeral.
-_WHOLE = "^[+-]?[0-9]+$"
+_WHOLE = "^[+-]?[0-9]+" + _END
 # An ISO calendar date, optionally followed by a clock time after a space or a 'T'.
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?" + _END
 
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 

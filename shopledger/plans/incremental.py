@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopledger.operators import cleaning
 from shopledger.operators.analysis import attach_scalars
@@ -26,8 +27,13 @@ BATCH = "batch"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None. Batch names stay text, so ``001`` and ``01`` are two batches."""
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
+        if found.schema[BATCH].dataType == StringType():
+            return found
+        fields = [StructField(f.name, StringType()) if f.name == BATCH else f for f in found.schema]
+        return spark.read.schema(StructType(fields)).parquet(path)
     except Exception as exc:  # nothing stored yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

@@ -24,6 +24,7 @@ first-row rule must, and lives in the state store partitioned across executors.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,6 @@ class StreamFolders:
     def clean(self, feed: Feed) -> str:
         return f"{self.root}/clean/{feed.dataset}"
 
-    def progress(self, feed: Feed) -> str:
-        return f"{self.root}/progress/{feed.dataset}"
-
     def counts(self, feed: Feed) -> str:
         return f"{self.root}/counts/{feed.dataset}"
 
@@ -90,11 +88,13 @@ def first_row_state(raw_stream: DataFrame, feed: Feed) -> DataFrame:
 
 def _apply_first_rows(spark: SparkSession, folders: StreamFolders, feed: Feed, products: DataFrame | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = _read_or_none(spark, folders.progress(feed))
-        earlier = progress.where(F.col(BATCH) < batch_id) if progress is not None else None
-        high_water = earlier.agg(F.max("high_water")).first()[0] if earlier is not None else None
-        high_water = -1 if high_water is None else high_water
-        new = batch.where(F.col("first.line_no") > F.lit(high_water)).select(feed.key, "first.*")
+        # An id comes up again whenever it gets another line. It is stored again only if its
+        # first line is another than before: readers take the smallest line of each id.
+        new = batch.where(F.col("first").isNotNull()).select(feed.key, "first.*")
+        stored = _read_or_none(spark, folders.clean(feed))
+        if stored is not None:
+            known = stored.where(F.col(BATCH) < batch_id).select(feed.key, LINE_NO)
+            new = new.join(known, [feed.key, LINE_NO], "left_anti")
         new = new.where(F.col(feed.key).isNotNull())
         if feed is PURCHASES and products is not None:
             new = cleaning.fill_purchase_costs(new, products)
@@ -104,13 +104,6 @@ def _apply_first_rows(spark: SparkSession, folders: StreamFolders, feed: Feed, p
         helpers = [c for c in (LINE_NO, RECEIVED_AT, COST_WAS_MISSING) if c in new.columns]
         target = f"{folders.clean(feed)}/{BATCH}={batch_id}"
         new.select(*ordered, *helpers).write.mode("overwrite").parquet(target)
-        # Every id stored so far has its first line at or below the new mark, and any id
-        # first seen later lands above it.
-        top = spark.read.parquet(target).agg(F.max(LINE_NO)).first()[0]
-        mark = max(high_water, top if top is not None else -1)
-        spark.createDataFrame([(mark,)], "high_water long").write.mode("overwrite").parquet(
-            f"{folders.progress(feed)}/{BATCH}={batch_id}"
-        )
 
     return handle
 
@@ -163,31 +156,38 @@ def start_counts(
 # --- tables kept current ---------------------------------------------------------------------------
 
 
-def clean_stream(spark: SparkSession, folders: StreamFolders, feed: Feed, schema) -> DataFrame:
-    """The stored clean rows of a feed as a stream, de-duplicated by id in the state store."""
-    return (
-        spark.readStream.schema(schema).option("basePath", folders.clean(feed)).parquet(folders.clean(feed))
-        .dropDuplicates([feed.key])
-    )
+def current_rows(spark: SparkSession, folders: StreamFolders, feed: Feed) -> DataFrame:
+    """The first valid row of every id seen so far, whichever batch brought it."""
+    stored = spark.read.parquet(folders.clean(feed))
+    return stored.groupBy(feed.key).agg(F.min_by(F.struct("*"), LINE_NO).alias("row")).select("row.*")
 
 
 def start_table(
     spark: SparkSession,
-    aggregate: DataFrame,
     folders: StreamFolders,
+    feeds: tuple[Feed, ...],
+    aggregate: Callable[..., DataFrame],
     name: str,
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the stored table ``name`` equal to ``finish(aggregate)`` after every batch."""
+    """Keep the stored table ``name`` equal to ``finish(aggregate(rows of each feed))``.
+
+    New files of clean rows start a batch, and each batch works the table out from the current
+    rows, so a row that replaces an earlier one counts once.
+    """
+    changes = [
+        spark.readStream.schema(clean_schema(spark, folders, f)).parquet(folders.clean(f)).select(F.col(LINE_NO)) for f in feeds
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(folders.table(name))
+        rows = [current_rows(spark, folders, f) for f in feeds]
+        finish(aggregate(*rows)).write.mode("overwrite").parquet(folders.table(name))
 
     writer = (
-        aggregate.writeStream.outputMode("complete")
-        .option("checkpointLocation", folders.checkpoint(f"table_{name}"))
+        reduce(DataFrame.union, changes)
+        .writeStream.option("checkpointLocation", folders.checkpoint(f"table_{name}"))
         .foreachBatch(handle)
     )
     return _trigger(writer, available_now, interval).start()
@@ -274,7 +274,7 @@ def finish_outstanding(df: DataFrame) -> DataFrame:
 def stored_clean(spark: SparkSession, folders: StreamFolders, feed: Feed) -> DataFrame:
     """The clean rows appended so far (published columns)."""
     cols = cleaning.published_columns(feed)
-    return spark.read.parquet(folders.clean(feed)).select(*cols)
+    return current_rows(spark, folders, feed).select(*cols)
 
 
 def stored_quality(spark: SparkSession, folders: StreamFolders, feeds: tuple[Feed, ...]) -> DataFrame:
@@ -285,7 +285,7 @@ def stored_quality(spark: SparkSession, folders: StreamFolders, feeds: tuple[Fee
             F.sum("input_rows").cast("bigint").alias("input_rows"),
             F.sum("invalid_rows").cast("bigint").alias("invalid_rows"),
         )
-        clean = spark.read.parquet(folders.clean(feed))
+        clean = current_rows(spark, folders, feed)
         missing = F.count_if(F.col(COST_WAS_MISSING)) if feed is PURCHASES else F.lit(0).cast("bigint")
         out = clean.agg(F.count(F.lit(1)).alias("output_rows"), missing.alias("missing_critical_values"))
         row = analysis.attach_scalars(counts, out).withColumn("dataset", F.lit(feed.dataset))

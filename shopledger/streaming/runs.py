@@ -64,8 +64,7 @@ def payments_stream_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_daily_revenue(spark: SparkSession, folders: StreamFolders) -> None:
-    sales = jobs.clean_stream(spark, folders, SALES, jobs.clean_schema(spark, folders, SALES))
-    _await([jobs.start_table(spark, jobs.daily_revenue_aggregate(sales), folders, "daily_revenue",
+    _await([jobs.start_table(spark, folders, (SALES,), jobs.daily_revenue_aggregate, "daily_revenue",
                              jobs.finish_daily_revenue)])
 
 
@@ -77,9 +76,7 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_reconciliation(spark: SparkSession, folders: StreamFolders) -> None:
-    sales = jobs.clean_stream(spark, folders, SALES, jobs.clean_schema(spark, folders, SALES))
-    pays = jobs.clean_stream(spark, folders, PAYMENTS, jobs.clean_schema(spark, folders, PAYMENTS))
-    _await([jobs.start_table(spark, jobs.reconciliation_aggregate(sales, pays), folders, "payment_reconciliation",
+    _await([jobs.start_table(spark, folders, (SALES, PAYMENTS), jobs.reconciliation_aggregate, "payment_reconciliation",
                              jobs.finish_reconciliation)])
 
 
@@ -92,9 +89,7 @@ def reconciliation_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_inventory(spark: SparkSession, folders: StreamFolders, products: DataFrame) -> None:
-    sales = jobs.clean_stream(spark, folders, SALES, jobs.clean_schema(spark, folders, SALES))
-    bought = jobs.clean_stream(spark, folders, PURCHASES, jobs.clean_schema(spark, folders, PURCHASES))
-    _await([jobs.start_table(spark, jobs.inventory_aggregate(sales, bought), folders, "inventory_snapshot",
+    _await([jobs.start_table(spark, folders, (SALES, PURCHASES), jobs.inventory_aggregate, "inventory_snapshot",
                              jobs.finish_inventory(products))])
 
 
@@ -108,8 +103,7 @@ def inventory_stream_update(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_outstanding(spark: SparkSession, folders: StreamFolders) -> None:
-    credit = jobs.clean_stream(spark, folders, CREDIT, jobs.clean_schema(spark, folders, CREDIT))
-    _await([jobs.start_table(spark, jobs.outstanding_aggregate(credit), folders, "outstanding_by_customer",
+    _await([jobs.start_table(spark, folders, (CREDIT,), jobs.outstanding_aggregate, "outstanding_by_customer",
                              jobs.finish_outstanding)])
 
 

@@ -25,6 +25,14 @@ def landed_schema(feed: Feed) -> StructType:
     return StructType(fields)
 
 
+def is_single_file(spark: SparkSession, location: str) -> bool:
+    """Whether a table is stored as one file of that name, not as a folder of part files."""
+    if not location.endswith(".parquet"):
+        return False
+    files = spark.read.schema("line_no long").parquet(location).inputFiles()
+    return len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(location)
+
+
 def landed_stream(
     spark: SparkSession, location: str, feed: Feed, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -32,7 +40,7 @@ def landed_stream(
     reader = spark.readStream.schema(landed_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if location.endswith(".parquet"):
+    if is_single_file(spark, location):
         folder, name = posixpath.split(location.rstrip("/"))
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

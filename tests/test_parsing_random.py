@@ -44,7 +44,7 @@ def date_by_hand(text):
 
 
 def _random_numbers(rng, n):
-    pieces = ["1", "2", "0", "9", "5", ".", "e", "E", "-", "+", " ", "a", ",", "00", "125", "99.995", "1e3", "Rs"]
+    pieces = ["1", "2", "0", "9", "5", ".", "e", "E", "-", "+", " ", "a", ",", "00", "125", "99.995", "1e3", "Rs", "\n", "\r"]
     return ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(n)]
 
 
@@ -53,7 +53,7 @@ def _random_dates(rng, n):
     for _ in range(n):
         y, m, d = rng.randint(1990, 2030), rng.randint(0, 13), rng.randint(0, 32)
         base = f"{y:04d}-{m:02d}-{d:02d}"
-        suffix = rng.choice(["", " 10:15:00", "T23:59:59", " 24:00:00", "x", " 1:2:3"])
+        suffix = rng.choice(["", " 10:15:00", "T23:59:59", " 24:00:00", "x", " 1:2:3", "\n", "\r\n"])
         form = rng.choice([base + suffix, f"{d:02d}/{m:02d}/{y}", base.replace("-", ""), " " + base])
         out.append(form)
     return out

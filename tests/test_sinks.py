@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from rows import landed
 
 from shopledger.plans import jobs
@@ -84,3 +85,11 @@ def test_incremental_load_matches_full_clean_and_reruns_are_noops(spark, scratch
     assert len(again) == 1
     got = sorted((r.sale_id, str(r.sales_amount)) for r in clean_sales_table(spark, scratch).collect())
     assert got == [("S1", "10.00"), ("S2", "7.00"), ("S3", "3.00")]
+
+
+@pytest.mark.parametrize("first,second", [("001", "01"), ("2025-03-01", "2025-03-02-late"), ("20250301", "20250302b")])
+def test_batch_names_stay_text(spark, scratch, first, second):
+    rows = landed(spark, SALES, [(f"S{i}", "2025-03-01", "P1", None, "1", "0", "5", "CASH") for i in range(5)])
+    for name in (first, second):
+        load_sales_batch(spark, scratch, rows, name).collect()
+    assert clean_sales_table(spark, scratch).count() == 5

@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
 from rows import landed
 from sqlcheck import compare
 
 from shopledger.operators import cleaning, reports, star
+from shopledger.plans import queries as q
 from shopledger.sources.feeds import CREDIT, SALES
 from shopledger.streaming import jobs, runs
 from shopledger.streaming.jobs import StreamFolders
@@ -104,3 +106,20 @@ def test_credit_stream_keeps_first_valid_line(spark, scratch):
     runs.run_outstanding(spark, folders)
     got = {r.customer_id: str(r.outstanding) for r in spark.read.parquet(folders.table("outstanding_by_customer")).collect()}
     assert got == {"C1": "80.00", "C2": "50.00"}
+
+
+def test_many_files_in_any_order_give_the_batch_result(spark, data_root, scratch):
+    """One file at a time, small lines last, from a table stored as a folder of part files."""
+    source = os.path.join(data_root, "sf0.001")
+    landed = spark.read.parquet(f"{source}/shop_sales.parquet")
+    table = f"{scratch}/shop_sales.parquet"
+    for part in (2, 0, 1):
+        landed.where(F.pmod(F.xxhash64("line_no"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(table)
+    folders = StreamFolders(f"{scratch}/job")
+    runs.run_first_rows(spark, table, SALES, folders, max_files_per_trigger=1)
+    runs.run_daily_revenue(spark, folders)
+    got = jobs.stored_clean(spark, folders, SALES)
+    want = q.clean_sales(spark, source)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+    revenue = spark.read.parquet(folders.table("daily_revenue"))
+    assert sorted(map(tuple, revenue.collect())) == sorted(map(tuple, q.daily_revenue(spark, source).collect()))
