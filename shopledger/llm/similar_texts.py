@@ -7,8 +7,11 @@ two of its three parts: every pair of parts of every group is one signature. An
 empty parts says nothing, so there are some groups to spare; a set with too many thin groups in
 a band also gives its rarest fifth of shingles, one of which a similar set must share. (Which
 shingles count as rare changes only the number of candidates: common passages are counted
-beforehand so that they don't bring together all texts that hold them.) No similar pair is missed. Each candidate pair is checked on its whole sets, unless the
-numbers of shingles in a few hash ranges already differ too much.
+beforehand so that they don't bring together all texts that hold them.) No similar pair is missed.
+
+A pair is ruled out early by sketches: one bit for each hash range, set where a set has an odd
+number of shingles. Two sets differ in at least as many shingles as their sketches in bits. What
+is left is checked on the whole sets.
 
 Texts with equal sets are one class from the start. Within a signature, classes are first
 compared with the smallest one only. Once linked classes are joined, only pairs that are still
@@ -23,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import ArrayType, LongType, StructField
 
 from shopledger.llm.texts import map_texts, read_table
 from shopledger.session import fresh_location
@@ -41,8 +44,8 @@ COMMON_SHINGLES, COMMON_IN_BATCH = 200_000, 4
 #: Up to so many ids (8 bytes each) are sent to every task to pick out their texts.
 BROADCAST_IDS = 2_000_000
 
-#: Hash ranges whose shingles are counted to rule out pairs.
-RANGES = 64
+#: 64-bit words of the smallest sketch; a larger set has two to four bits for each shingle.
+SKETCH_WORDS = 8
 
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -137,14 +140,31 @@ def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """Which hash ranges hold an odd number of shingles, a bit each, in 64-bit words."""
+    bits = 64 * SKETCH_WORDS
+    while bits < 2 * len(elements):
+        bits *= 2
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """In how many shingles two sets differ at least, by their sketches; the longer one is folded."""
+    words = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in (a, b))
+    return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id (null without words) of every row."""
+    """doc_id, n_shingles, set_id and sketch (both null without words) of every row."""
 
-    def describe(text: str) -> tuple[int, int | None]:
+    def describe(text: str) -> tuple[int, int | None, np.ndarray | None]:
         found = shingles(text)
-        return len(found), set_id(found) if len(found) else None
+        return (len(found), set_id(found), sketch(found)) if len(found) else (0, None, None)
 
-    return map_texts(docs, [StructField("n_shingles", LongType()), StructField("set_id", LongType())], lambda: describe)
+    fields = [("n_shingles", LongType()), ("set_id", LongType()), ("sketch", ArrayType(LongType()))]
+    return map_texts(docs, [StructField(*f) for f in fields], lambda: describe)
 
 
 def common_shingles(docs: DataFrame) -> Common:
@@ -230,16 +250,10 @@ def joined_groups(links: DataFrame) -> DataFrame:
     return labels
 
 
-def outline(elements: np.ndarray) -> np.ndarray:
-    """How many shingles lie in each of ``RANGES`` equal hash ranges."""
-    return np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=RANGES).astype(np.int32)
-
-
-def may_be_similar():
-    """Whether sizes and outlines of two sets, a and b, leave them a chance to be similar."""
-    differ = F.aggregate(F.zip_with("a_outline", "b_outline", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, d: t + d)
+def may_be_similar(difference):
+    """Whether sets a and b can be similar if they differ in at least so many shingles."""
     sizes = OF * F.least("a_n", "b_n") >= SHARED * F.greatest("a_n", "b_n")
-    return F.when(sizes, (OF + SHARED) * differ <= (OF - SHARED) * (F.col("a_n") + F.col("b_n"))).otherwise(False)
+    return sizes & ((OF + SHARED) * difference <= (OF - SHARED) * (F.col("a_n") + F.col("b_n")))
 
 
 def are_similar(x: bytes, y: bytes) -> bool:
@@ -252,37 +266,45 @@ def side(sets: DataFrame, end: str, *columns: str) -> DataFrame:
     return sets.select(F.col("set_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar; ``sets`` has set_id and elements."""
-
-    @F.arrow_udf("boolean")
-    def certain(x: pa.Array, y: pa.Array) -> pa.Array:
-        return pa.array((are_similar(a.as_py(), b.as_py()) for a, b in zip(x, y)), type=pa.bool_())
-
-    both = pairs.join(side(sets, "a", "elements"), "a").join(side(sets, "b", "elements"), "b")
-    return both.where(certain("a_elements", "b_elements")).select("a", "b")
-
-
 def elements_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, n, outline and elements (packed hashes) of the documents in ``wanted`` (doc_id, set_id)."""
+    """set_id and elements (packed hashes) of the documents in ``wanted`` (doc_id, set_id), once each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                found = [shingles(v.as_py() or "") for v in part.column(1)]
-                arrays = [
-                    part.column(0),
-                    pa.array([len(e) for e in found], pa.int64()),
-                    pa.array([outline(e) for e in found], pa.list_(pa.int32())),
-                    pa.array([e.tobytes() for e in found], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(arrays, names=["set_id", "n", "outline", "elements"])
+                found = [(own, shingles(v.as_py() or "")) for own, v in zip(part.column(0).to_pylist(), part.column(1))]
+                # a repeated doc_id can have other texts
+                found = [(own, e) for own, e in found if len(e) and set_id(e) == own]
+                arrays = [pa.array([own for own, _ in found], pa.int64()), pa.array([e.tobytes() for _, e in found], pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, names=["set_id", "elements"])
 
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
-    return texts.mapInArrow(pack, "set_id long, n long, outline array<int>, elements binary")
+    packed = stored(texts.mapInArrow(pack, "set_id long, elements binary"), "elements")
+    repeated = packed.groupBy("set_id").count().where("count > 1")
+    return packed if repeated.isEmpty() else packed.dropDuplicates(["set_id"])
+
+
+def similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar; ``sets`` has set_id, doc_id, n and sketch."""
+
+    @F.arrow_udf("long")
+    def difference(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array((least_difference(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(x, y)), type=pa.int64())
+
+    @F.arrow_udf("boolean")
+    def certain(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array((are_similar(a.as_py(), b.as_py()) for a, b in zip(x, y)), type=pa.bool_())
+
+    ends = pairs.join(side(sets, "a", "n", "sketch"), "a").join(side(sets, "b", "n", "sketch"), "b")
+    near = stored(ends.where(may_be_similar(difference("a_sketch", "b_sketch"))).select("a", "b"), "near-pairs")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    elements = elements_of(docs, sets.select("doc_id", "set_id").join(wanted, "set_id", "left_semi"))
+    second = side(elements, "b", "elements").join(near.select("b").distinct(), "b", "left_semi")
+    both = near.join(side(elements, "a", "elements"), "a").join(second, "b")
+    return stored(both.where(certain("a_elements", "b_elements")).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -294,39 +316,35 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     described = stored(document_sets(docs), "document-sets")
     shared = stored(shared_signatures(docs), "shared-signatures")
-    first = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = first.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-    sets = stored(elements_of(docs, wanted).dropDuplicates(["set_id"]), "candidate-sets")
-
-    def close(pairs: DataFrame) -> DataFrame:
-        ends = pairs.join(side(sets, "a", "n", "outline"), "a").join(side(sets, "b", "n", "outline"), "b")
-        return stored(ends.where(may_be_similar()).select("a", "b"), "close-pairs")
+    classes = described.where("set_id is not null").groupBy("set_id")
+    classes = classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sets = stored(classes.join(shared.select("set_id").distinct(), "set_id", "left_semi"), "candidate-sets")
 
     # 1. each set with the smallest set that it shares any signature with
     with_least = shared.where("set_id != least").groupBy(F.col("set_id").alias("a"))
-    links = stored(similar(close(with_least.agg(F.min("least").alias("b"))), sets), "links")
+    links = similar(docs, sets, with_least.agg(F.min("least").alias("b")))
     apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
 
     # 2. with the smallest set of its other signatures, where they are still in different groups
     groups = stored(joined_groups(links), "groups")
     pairs = shared.where("set_id != least").select(F.col("set_id").alias("a"), F.col("least").alias("b")).distinct()
     pairs = pairs.join(side(groups, "a", "group"), "a", "left").join(side(groups, "b", "group"), "b", "left")
-    links = stored(links.union(similar(close(pairs.where(apart).select("a", "b")), sets)), "links")
+    links = links.union(similar(docs, sets, pairs.where(apart).select("a", "b")))
 
     # 3. with all sets of its signatures, where they are still in different groups
     groups = stored(joined_groups(links), "groups")
     placed = shared.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     mixed = placed.groupBy("signature").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
     rest = placed.join(mixed.select("signature"), "signature", "left_semi").where("set_id != least")
-    # Sixteen plain columns rule out unlike pairs within the join's generated code.
-    wide = [f"r{i}" for i in range(0, RANGES, 4)]
-    ranges = [sum(F.col("outline")[i + j] for j in range(4)).alias(f"r{i}") for i in range(0, RANGES, 4)]
-    rest = stored(rest.join(sets.select("set_id", "n", *ranges), "set_id"), "apart")
+    # Sketches folded into a few plain columns rule out pairs within the join's generated code.
+    wide = [f"w{i}" for i in range(SKETCH_WORDS)]
+    xor = lambda x, y: x.bitwiseXOR(y)
+    folded = [F.aggregate(F.filter("sketch", lambda _, j: j % SKETCH_WORDS == i), F.lit(0).cast("long"), xor).alias(w) for i, w in enumerate(wide)]
+    rest = stored(rest.join(sets.select("set_id", "n", *folded), "set_id"), "apart")
     end = lambda e: side(rest, e, "group", "n", "signature", *wide).withColumnRenamed(f"{e}_signature", "signature")
-    differ = sum(F.abs(F.col(f"a_{r}") - F.col(f"b_{r}")) for r in wide)
-    near = (OF + SHARED) * differ <= (OF - SHARED) * (F.col("a_n") + F.col("b_n"))
+    near = may_be_similar(sum(F.bit_count(xor(F.col(f"a_{w}"), F.col(f"b_{w}"))) for w in wide))
     pairs = end("a").join(end("b"), "signature").where((F.col("a") < F.col("b")) & apart & near).select("a", "b").distinct()
-    links = stored(links.union(similar(close(pairs), sets)), "links")
+    links = links.union(similar(docs, sets, pairs))
 
     groups = joined_groups(links)
     placed = described.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))

@@ -7,7 +7,14 @@ import re
 import numpy as np
 import pytest
 
-from shopledger.llm.similar_texts import NONE_COMMON, document_groups, outline, signatures, similar_groups
+from shopledger.llm.similar_texts import (
+    NONE_COMMON,
+    document_groups,
+    least_difference,
+    signatures,
+    similar_groups,
+    sketch,
+)
 
 
 def word_sets(texts):
@@ -55,7 +62,7 @@ def test_every_similar_pair_shares_a_signature():
             some = np.sort(rng.permutation(np.union1d(a, b))[: size // 2])
             for common in (NONE_COMMON, (some, rng.integers(1, 99, len(some)))):
                 assert len(np.intersect1d(signatures(a, common), signatures(b, common))), (size, drop, add)
-            assert 9 * np.abs(outline(a) - outline(b)).sum() <= len(a) + len(b)
+            assert 9 * least_difference(sketch(a), sketch(b)) <= len(a) + len(b)
 
 
 def test_chains_copies_and_odd_rows(spark):
