@@ -81,7 +81,7 @@ def parse_feed(raw: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFrame:
 
     Adds ``is_invalid`` (boolean) and ``reasons`` (the failed rules, in report order) for
     transaction feeds; masters are never invalid. Purchases also get ``cost_was_missing``.
-    With ``keep_raw`` the raw texts of the business columns ride along as ``raw_values``.
+    With ``keep_raw`` the texts as typed, which ``raw`` then carries, stay in ``raw_values``.
     """
     typed = []
     for name, kind in feed.columns:
@@ -91,8 +91,7 @@ def parse_feed(raw: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFrame:
         typed.append(v.alias(name))
     landing = [F.col(c) for c in feed.landing_columns]
     if keep_raw:
-        pairs = [x for c in feed.column_names for x in (F.lit(c), F.col(c))]
-        landing.append(F.create_map(*pairs).alias("raw_values"))
+        landing.append(F.col("raw_values"))
     if not feed.transactional:
         return raw.select(*typed, *landing, F.lit(False).alias(INVALID))
     # The rules read the typed values, so they are evaluated over the typed projection.

@@ -50,7 +50,7 @@ def frequent_products(fact_sales: DataFrame, min_share: float = FREQUENT_SHARE)
     row per product, whatever the volume) and divided by the one-row total.
     """
     per = fact_sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = fact_sales.agg(F.count(F.lit(1)).alias("total"))
+    total = per.agg(F.sum("n").alias("total"))
     shares = attach_scalars(per, total).select(
         "product_id", (F.col("n").cast("double") / F.col("total").cast("double")).alias("est_share")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopledger.functions.parsing import is_missing
 from shopledger.operators.analysis import attach_scalars
 from shopledger.operators.cleaning import COST_WAS_MISSING, INVALID, REASONS, parse_feed, parse_value
-from shopledger.sources.feeds import PURCHASES, Feed
+from shopledger.sources.feeds import PURCHASES, RECEIVED_AT, Feed
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -99,15 +99,16 @@ def quality_report(raw, clean: dict[str, DataFrame], feeds: tuple[Feed, ...]) ->
 def rejected_rows(raw: dict[str, DataFrame], feeds: tuple[Feed, ...], keep_raw: bool = False) -> DataFrame:
     """Every raw transaction row that validation rejects, with the rules it failed.
 
-    Each re-delivered copy gives its own row; ``record_id`` is the raw id text. With
-    ``keep_raw`` the row's raw text values are carried along as a map of column to text,
-    which is what a quarantine table stores for review and correction.
+    Each re-delivered copy gives its own row. With ``keep_raw`` (for feeds read so) the row's
+    texts as typed are carried along as a map by column, with the time it was received, for
+    review and correction; ``record_id`` is then the id as typed, else NULL for a missing-value token.
     """
     parts = []
     for f in feeds:
         parsed = parse_feed(raw[f.table], f, keep_raw=keep_raw).where(F.col(INVALID))
-        cols = [F.lit(f.table).alias("feed"), "line_no", F.col(f.key).alias("record_id"), REASONS]
-        parts.append(parsed.select(*cols, *(["raw_values"] if keep_raw else [])))
+        record = F.col("raw_values")[f.key] if keep_raw else F.col(f.key)
+        cols = [F.lit(f.table).alias("feed"), "line_no", record.alias("record_id"), REASONS]
+        parts.append(parsed.select(*cols, *(["raw_values", RECEIVED_AT] if keep_raw else [])))
     return _union(parts)
 
 

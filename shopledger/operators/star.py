@@ -67,6 +67,11 @@ def dim_supplier(suppliers: DataFrame) -> DataFrame:
     return suppliers.select(*SUPPLIERS.column_names)
 
 
+def sales_lines(sales: DataFrame) -> DataFrame:
+    """Clean sales with revenue and day key, for reports that need nothing from the product master."""
+    return sales.withColumn("revenue", F.col("sales_amount")).withColumn("date_id", date_key("sale_date"))
+
+
 def sales_enriched(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Clean sales with the master's cost and category, revenue, cost of goods and profit.
 
@@ -77,14 +82,12 @@ def sales_enriched(sales: DataFrame, products: DataFrame) -> DataFrame:
     measured size (adaptive execution), and splits a hot product's partition if it skews.
     """
     master = products.where(F.col("product_id").isNotNull()).select("product_id", "cost_price", "category")
-    revenue = F.col("sales_amount")
     cogs = (F.col("cost_price") * F.col("quantity")).try_cast(AMOUNT_TYPE)
     return (
-        sales.join(master, "product_id", "left")
-        .withColumn("revenue", revenue)
+        sales_lines(sales)
+        .join(master, "product_id", "left")
         .withColumn("cogs", cogs)
         .withColumn("gross_profit", (F.col("revenue") - F.col("cogs")).try_cast(AMOUNT_TYPE))
-        .withColumn("date_id", date_key("sale_date"))
     )
 
 

@@ -64,7 +64,7 @@ p_sales AS (
   SELECT {_m('sale_id')} AS sale_id, {_date('sale_date')} AS sale_date, {_m('product_id')} AS product_id,
          {_m('customer_id')} AS customer_id, {_num('quantity', 3)} AS quantity,
          coalesce({_num('discount_per_unit', 2)}, CAST(0 AS DECIMAL(18,2))) AS discount_per_unit,
-         {_num('sales_amount', 2)} AS sales_amount, {_m('payment_method')} AS payment_method, line_no
+         {_num('sales_amount', 2)} AS sales_amount, {_m('payment_method')} AS payment_method, line_no, sale_id AS typed_id
   FROM shop_sales),
 v_sales AS (
   SELECT *, (sale_id IS NULL OR product_id IS NULL OR sale_date IS NULL
@@ -81,7 +81,7 @@ clean_sales AS (
 p_payments AS (
   SELECT {_m('transaction_id')} AS transaction_id, {_m('sale_id')} AS sale_id,
          {_date('transaction_date')} AS transaction_date, {_num('amount', 2)} AS amount,
-         {_m('status')} AS status, line_no
+         {_m('status')} AS status, line_no, transaction_id AS typed_id
   FROM upi_payments),
 v_payments AS (
   SELECT *, (transaction_id IS NULL OR sale_id IS NULL OR transaction_date IS NULL
@@ -98,7 +98,7 @@ p_purchases AS (
   SELECT {_m('purchase_id')} AS purchase_id, {_date('purchase_date')} AS purchase_date,
          {_m('supplier_id')} AS supplier_id, {_m('product_id')} AS product_id,
          {_num('quantity', 3)} AS quantity, {_num('unit_cost', 2)} AS unit_cost,
-         {_num('purchase_amount', 2)} AS purchase_amount, line_no
+         {_num('purchase_amount', 2)} AS purchase_amount, line_no, purchase_id AS typed_id
   FROM purchases),
 v_purchases AS (
   SELECT *, (purchase_id IS NULL OR product_id IS NULL OR purchase_date IS NULL
@@ -121,7 +121,7 @@ p_credit AS (
   SELECT {_m('credit_id')} AS credit_id, {_m('customer_id')} AS customer_id,
          {_date('credit_date')} AS credit_date, {_date('due_date')} AS due_date,
          {_num('credit_amount', 2)} AS credit_amount,
-         coalesce({_num('amount_paid', 2)}, CAST(0 AS DECIMAL(18,2))) AS amount_paid, line_no
+         coalesce({_num('amount_paid', 2)}, CAST(0 AS DECIMAL(18,2))) AS amount_paid, line_no, credit_id AS typed_id
   FROM credit_records),
 v_credit AS (
   SELECT *, (credit_id IS NULL OR customer_id IS NULL OR credit_date IS NULL
@@ -374,10 +374,10 @@ SELECT dataset, input_rows, output_rows, input_rows - invalid_rows - output_rows
 FROM q""")
 
 REJECTED_ROWS_SQL = _with("""
-SELECT 'shop_sales' AS feed, line_no, sale_id AS record_id, reasons FROM v_sales WHERE invalid
-UNION ALL SELECT 'upi_payments', line_no, transaction_id, reasons FROM v_payments WHERE invalid
-UNION ALL SELECT 'purchases', line_no, purchase_id, reasons FROM v_purchases WHERE invalid
-UNION ALL SELECT 'credit_records', line_no, credit_id, reasons FROM v_credit WHERE invalid""")
+SELECT 'shop_sales' AS feed, line_no, typed_id AS record_id, reasons FROM v_sales WHERE invalid
+UNION ALL SELECT 'upi_payments', line_no, typed_id, reasons FROM v_payments WHERE invalid
+UNION ALL SELECT 'purchases', line_no, typed_id, reasons FROM v_purchases WHERE invalid
+UNION ALL SELECT 'credit_records', line_no, typed_id, reasons FROM v_credit WHERE invalid""")
 
 # Typed raw columns per feed, with the SQL parser of each (for the parse-failure profile).
 _TYPED = (

@@ -7,12 +7,21 @@ tables, and a run stopped part way can simply be started again.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.plans.warehouse import CLEAN_FEED_ORDER, WAREHOUSE_TABLES, Shop
 from shopledger.sources import ingest, sinks
 
+# Feeds whose clean rows can be read back from a published table.
+PUBLISHED_FEEDS = {
+    "products": "dim_product", "sales": "fact_sales", "payments": "fact_payments",
+    "purchases": "fact_purchases", "credit": "fact_credit",
+}
+# Tables worked out from the others.
+DERIVED_TABLES = ("dim_date", "inventory_snapshot", "payment_reconciliation", "festival_demand")
 CSV_REPORTS = ("data_quality_report", "inventory_snapshot", "payment_reconciliation", "festival_demand")
 
 
@@ -54,31 +63,53 @@ def warehouse_build(shop: Shop) -> DataFrame:
     return row_counts(shop.warehouse())
 
 
+def publish_warehouse(spark: SparkSession, shop: Shop, warehouse_root: str, names=WAREHOUSE_TABLES) -> None:
+    """Replace the named warehouse tables under ``warehouse_root``.
+
+    Dimensions and facts go first; the calendar and the analysis tables are then built from the
+    stored ones, so each feed is cleaned once.
+    """
+    for name in names:
+        if name not in DERIVED_TABLES:
+            sinks.write_table(getattr(shop, name), warehouse_root, name)
+    stored = {feed: sinks.read_table(spark, warehouse_root, t) for feed, t in PUBLISHED_FEEDS.items() if t in names}
+    model = shop.with_stored(stored)
+    for name in names:
+        if name in DERIVED_TABLES:
+            sinks.write_table(getattr(model, name), warehouse_root, name)
+
+
 def warehouse_refresh(spark: SparkSession, shop: Shop, warehouse_root: str) -> DataFrame:
     """Replace the eleven warehouse tables under ``warehouse_root``; counts read back."""
-    return sinks.publish_tables(spark, shop.warehouse(), warehouse_root)
+    publish_warehouse(spark, shop, warehouse_root)
+    return row_counts({n: sinks.read_table(spark, warehouse_root, n) for n in WAREHOUSE_TABLES})
+
+
+def csv_reports_export(spark: SparkSession, shop: Shop, out_root: str) -> DataFrame:
+    """Write the quality report and the three analysis tables as CSV under ``out_root/csv``.
+
+    The clean feeds are stored first, and all reports read those. Returns ``(report, row_count)``.
+    """
+    stored, quality = run_clean_stage(spark, shop, out_root)
+    model = shop.with_stored(stored)
+    reports = {name: getattr(model, name) for name in CSV_REPORTS[1:]}
+    return sinks.write_csv_reports(spark, {"data_quality_report": quality, **reports}, f"{out_root}/csv")
 
 
-def csv_reports_export(spark: SparkSession, shop: Shop, csv_root: str) -> DataFrame:
-    """Write the quality report and the three analysis tables as CSV; ``(report, row_count)``."""
-    reports = {
-        "data_quality_report": shop.quality_report(),
-        "inventory_snapshot": shop.inventory_snapshot,
-        "payment_reconciliation": shop.payment_reconciliation,
-        "festival_demand": shop.festival_demand,
-    }
-    return sinks.write_csv_reports(spark, reports, csv_root)
+def tables_named(sql: str) -> list[str]:
+    """The warehouse tables whose names occur in ``sql``."""
+    return [n for n in WAREHOUSE_TABLES if re.search(rf"\b{n}\b", sql, re.IGNORECASE)]
 
 
-def register_warehouse(spark: SparkSession, warehouse_root: str, names=WAREHOUSE_TABLES) -> None:
+def register_warehouse(spark: SparkSession, warehouse_root: str, names: list[str]) -> None:
     """Register each stored warehouse table as a temporary view of the same name."""
     for name in names:
         sinks.read_table(spark, warehouse_root, name).createOrReplaceTempView(name)
 
 
-def warehouse_sql(spark: SparkSession, warehouse_root: str, sql: str, names=WAREHOUSE_TABLES) -> DataFrame:
-    """Run SQL text over the stored warehouse tables, as analysts and dashboards do."""
-    register_warehouse(spark, warehouse_root, names)
+def warehouse_sql(spark: SparkSession, warehouse_root: str, sql: str) -> DataFrame:
+    """Run SQL text over the stored warehouse tables that it names, as analysts and dashboards do."""
+    register_warehouse(spark, warehouse_root, tables_named(sql))
     return spark.sql(sql)
 
 
@@ -99,7 +130,7 @@ def full_etl_run(spark: SparkSession, source_dir: str, out_root: str) -> DataFra
     stored_clean, stored_quality = run_clean_stage(spark, Shop(raw), out_root)
     model = Shop(raw, clean_tables=stored_clean)
     warehouse_root = f"{out_root}/warehouse"
-    published = sinks.publish_tables(spark, model.warehouse(), warehouse_root)
+    published = warehouse_refresh(spark, model, warehouse_root)
     reports = {"data_quality_report": stored_quality}
     for name in CSV_REPORTS[1:]:
         reports[name] = sinks.read_table(spark, warehouse_root, name)

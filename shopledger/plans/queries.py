@@ -76,8 +76,8 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine the rejected rows (with their raw values) and return them as stored."""
-    shop = _shop(spark, source_dir)
+    """Quarantine the rejected rows (with their values as typed) and return them as stored."""
+    shop = Shop(ingest.read_feeds(spark, source_dir, TRANSACTION_FEEDS, keep_raw=True))
     root = fresh_location(spark, "quarantine")
     shop.rejected_rows(keep_raw=True).write.mode("overwrite").parquet(f"{root}/rejected_rows")
     return spark.read.parquet(f"{root}/rejected_rows").select("feed", "line_no", "record_id", "reasons")
@@ -95,8 +95,9 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    tables = {n: getattr(shop, n) for n in ("dim_product", "dim_customer", "dim_supplier", "fact_sales")}
-    return quality.table_contract_violations(tables)
+    tables = {n: getattr(shop, n) for n in ("dim_product", "dim_customer", "dim_supplier")}
+    # The rules on sales concern landed columns only, so the product master stays out.
+    return quality.table_contract_violations({**tables, "fact_sales": shop.sales_lines})
 
 
 # --- warehouse -----------------------------------------------------------------------------
@@ -150,7 +151,7 @@ def festival_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_products_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_revenue(_shop(spark, source_dir).fact_sales)
+    return reports.top_products_revenue(_shop(spark, source_dir).sales_lines)
 
 
 def weekly_revenue_profit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,11 +176,11 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_revenue(_shop(spark, source_dir).fact_sales)
+    return reports.daily_revenue(_shop(spark, source_dir).sales_lines)
 
 
 def top_products_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_units(_shop(spark, source_dir).fact_sales)
+    return reports.top_products_units(_shop(spark, source_dir).sales_lines)
 
 
 def inventory_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def credit_aging(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_
 
 def festival_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return reports.festival_leaders(shop.festival_demand, shop.fact_sales)
+    return reports.festival_leaders(shop.festival_demand, shop.sales_lines)
 
 
 def monthly_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,12 +205,12 @@ def monthly_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_method_mix(_shop(spark, source_dir).fact_sales)
+    return reports.payment_method_mix(_shop(spark, source_dir).sales_lines)
 
 
 def revenue_by_customer_type(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return reports.revenue_by_customer_type(shop.fact_sales, shop.customers)
+    return reports.revenue_by_customer_type(shop.sales_lines, shop.customers)
 
 
 def supplier_purchase_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def supplier_purchase_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sale_payment_match(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return reports.sale_payment_match(shop.fact_sales, shop.fact_payments)
+    return reports.sale_payment_match(shop.sales_lines, shop.fact_payments)
 
 
 # --- stored jobs -------------------------------------------------------------------------------
@@ -261,9 +262,10 @@ GROUP BY p.category, date_format(f.sale_date, 'yyyy-MM')
 
 
 def warehouse_sql(spark: SparkSession, source_dir: str, sql: str = CATEGORY_MONTH_SQL) -> DataFrame:
-    """Publish the warehouse, then answer ``sql`` over the stored tables."""
+    """Publish the warehouse tables that ``sql`` names, then answer it from what was stored."""
     root = fresh_location(spark, "warehouse_sql")
-    jobs.warehouse_refresh(spark, _shop(spark, source_dir), root).collect()
+    names = jobs.tables_named(sql)
+    jobs.publish_warehouse(spark, _shop(spark, source_dir), root, names)
     return jobs.warehouse_sql(spark, root, sql)
 
 
@@ -271,7 +273,7 @@ def warehouse_sql(spark: SparkSession, source_dir: str, sql: str = CATEGORY_MONT
 
 
 def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_distinct_customers_daily(_shop(spark, source_dir).fact_sales)
+    return estimates.approx_distinct_customers_daily(_shop(spark, source_dir).sales_lines)
 
 
 def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,14 +281,14 @@ def sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def frequent_products_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.frequent_products(_shop(spark, source_dir).fact_sales)
+    return estimates.frequent_products(_shop(spark, source_dir).sales_lines)
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return forecast.demand_forecast(shop.fact_sales, shop.products, shop.festivals)
+    return forecast.demand_forecast(shop.sales_lines, shop.products, shop.festivals)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return segments.customer_segments(shop.fact_sales, shop.fact_credit, shop.customers)
+    return segments.customer_segments(shop.sales_lines, shop.fact_credit, shop.customers)

@@ -108,6 +108,10 @@ class Shop:
         feed = {f.dataset: f for f in ALL_FEEDS}[dataset]
         return getattr(self, dataset).select(*cleaning.published_columns(feed))
 
+    def with_stored(self, tables: dict[str, DataFrame]) -> "Shop":
+        """The same shop, reading the given clean feeds from where they were stored."""
+        return Shop(self.raw, clean_tables={**self._clean, **tables})
+
     def clean_with_helpers(self, dataset: str) -> DataFrame:
         """A clean feed including helper columns (``line_no``, ``cost_was_missing``...)."""
         return getattr(self, dataset)
@@ -125,7 +129,7 @@ class Shop:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.sales, self.payments, self.purchases, self.credit)
+        return star.dim_date(self.sales, self.payments, self.purchase_lines, self.credit)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -139,6 +143,18 @@ class Shop:
     def dim_supplier(self) -> DataFrame:
         return star.dim_supplier(self.suppliers)
 
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        """Sales for reports that use no product column: the master is neither read nor joined."""
+        return star.sales_lines(self.sales)
+
+    @cached_property
+    def purchase_lines(self) -> DataFrame:
+        """Purchases for reports that use no cost: missing costs are not looked up."""
+        if "purchases" in self._clean:
+            return self._clean["purchases"]
+        return cleaning.clean_rows(self.raw[PURCHASES.table], PURCHASES)
+
     @cached_property
     def sales_enriched(self) -> DataFrame:
         return star.sales_enriched(self.sales, self.products)
@@ -161,15 +177,15 @@ class Shop:
 
     @cached_property
     def inventory_snapshot(self) -> DataFrame:
-        return analysis.inventory_snapshot(self.products, self.fact_sales, self.purchases)
+        return analysis.inventory_snapshot(self.products, self.sales_lines, self.purchase_lines)
 
     @cached_property
     def payment_reconciliation(self) -> DataFrame:
-        return analysis.payment_reconciliation(self.fact_sales, self.fact_payments)
+        return analysis.payment_reconciliation(self.sales_lines, self.fact_payments)
 
     @cached_property
     def festival_demand(self) -> DataFrame:
-        return analysis.festival_demand(self.festivals, self.products, self.fact_sales)
+        return analysis.festival_demand(self.festivals, self.products, self.sales_lines)
 
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}

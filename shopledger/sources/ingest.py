@@ -26,8 +26,11 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def conform(df: DataFrame, feed: Feed) -> DataFrame:
-    """Check the declared columns, cast business columns to text and null out missing tokens."""
+def conform(df: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFrame:
+    """Check the declared columns, cast business columns to text and null out missing tokens.
+
+    With ``keep_raw`` the texts as typed are carried along in ``raw_values``, a map by column.
+    """
     present = set(df.columns)
     missing = [c for c in feed.required_columns if c not in present]
     if missing:
@@ -41,12 +44,15 @@ def conform(df: DataFrame, feed: Feed) -> DataFrame:
             out.append(F.col(name).cast("timestamp").alias(name))
         else:
             out.append(text_or_null(name).alias(name))
+    if keep_raw:
+        typed = [x for c in feed.column_names for x in (F.lit(c), F.col(c).cast("string"))]
+        out.append(F.create_map(*typed).alias("raw_values"))
     return df.select(*out)
 
 
-def read_feed(spark: SparkSession, source_dir: str, feed: Feed) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, feed: Feed, keep_raw: bool = False) -> DataFrame:
     """Read one landed parquet feed by column name (see module docstring)."""
-    return conform(spark.read.parquet(table_path(source_dir, feed.table)), feed)
+    return conform(spark.read.parquet(table_path(source_dir, feed.table)), feed, keep_raw)
 
 
 class LandedFeeds(Mapping):
@@ -56,15 +62,16 @@ class LandedFeeds(Mapping):
     those two tables.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, feeds=ALL_FEEDS):
+    def __init__(self, spark: SparkSession, source_dir: str, feeds=ALL_FEEDS, keep_raw: bool = False):
         self._spark = spark
         self._source_dir = source_dir
+        self._keep_raw = keep_raw
         self._feeds = {f.table: f for f in feeds}
         self._read: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._read:
-            self._read[table] = read_feed(self._spark, self._source_dir, self._feeds[table])
+            self._read[table] = read_feed(self._spark, self._source_dir, self._feeds[table], self._keep_raw)
         return self._read[table]
 
     def __iter__(self):
@@ -74,9 +81,9 @@ class LandedFeeds(Mapping):
         return len(self._feeds)
 
 
-def read_feeds(spark: SparkSession, source_dir: str, feeds=ALL_FEEDS) -> LandedFeeds:
+def read_feeds(spark: SparkSession, source_dir: str, feeds=ALL_FEEDS, keep_raw: bool = False) -> LandedFeeds:
     """All landed feeds, keyed by raw table name (each read when first used)."""
-    return LandedFeeds(spark, source_dir, feeds)
+    return LandedFeeds(spark, source_dir, feeds, keep_raw)
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:

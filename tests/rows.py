@@ -13,7 +13,7 @@ from shopledger.sources.ingest import conform
 LANDED_AT = dt.datetime(2025, 3, 10, 9, 0, 0)
 
 
-def landed(spark: SparkSession, feed: Feed, rows: list[tuple], start_line: int = 1) -> DataFrame:
+def landed(spark: SparkSession, feed: Feed, rows: list[tuple], start_line: int = 1, keep_raw: bool = False) -> DataFrame:
     """Rows of business text values, numbered in order; transaction feeds get ``received_at``."""
     fields = [StructField(c, StringType()) for c in feed.column_names] + [StructField("line_no", LongType())]
     if feed.transactional:
@@ -24,4 +24,4 @@ def landed(spark: SparkSession, feed: Feed, rows: list[tuple], start_line: int =
         if feed.transactional:
             values.append(LANDED_AT + dt.timedelta(minutes=start_line + i))
         data.append(tuple(values))
-    return conform(spark.createDataFrame(data, StructType(fields)), feed)
+    return conform(spark.createDataFrame(data, StructType(fields)), feed, keep_raw)

@@ -26,10 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, (int, float)):
-        return float(v)
+    if isinstance(v, int):
+        return decimal.Decimal(v)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -40,13 +38,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, str(float(x) if isinstance(x, decimal.Decimal) else x)) for x in row)
 
 
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is b
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, float) or isinstance(b, float):  # whole numbers and decimals must agree exactly
+        a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))

@@ -141,3 +141,14 @@ def test_cleaning_survives_repartitioning(spark):
     a = sorted(map(tuple, cleaning.clean_sales(raw).collect()))
     b = sorted(map(tuple, cleaning.clean_sales(raw.repartition(7, F.rand(3))).collect()))
     assert a == b
+
+
+def test_quarantine_keeps_values_as_typed(spark):
+    ids = ["NA", "N/A", "", None, "s1"]
+    # Made-up till lines: the ids are missing but for the last, whose quantity is 0.
+    rows = [(i, "2025-03-01", "A", "nan", "0" if i == "s1" else "1", None, "30", "CASH") for i in ids]
+    raw = landed(spark, SALES, rows, keep_raw=True)
+    found = quality.rejected_rows({SALES.table: raw}, (SALES,), keep_raw=True).orderBy("line_no").collect()
+    assert [r.record_id for r in found] == ids
+    assert [r.raw_values["sale_id"] for r in found] == ids
+    assert all(r.raw_values["customer_id"] == "nan" and r.received_at for r in found)

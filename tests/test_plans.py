@@ -51,3 +51,12 @@ def test_reports_read_only_the_columns_they_use(spark, source):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", df._jdf.queryExecution().executedPlan().toString())
     sales_scans = [s for s in schemas if "sale_id" in s]
     assert sales_scans and all("received_at" not in s for s in sales_scans)
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_revenue", "top_products_revenue", "top_products_units", "payment_reconciliation", "payment_method_mix",
+             "sale_payment_match", "approx_distinct_customers_daily", "frequent_products_approx", "dim_date"]
+)
+def test_reports_without_product_columns_leave_the_master_alone(spark, source, name):
+    files = getattr(q, name)(spark, source).inputFiles()
+    assert files and not any("/products.parquet" in f for f in files)

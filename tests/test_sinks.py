@@ -93,3 +93,19 @@ def test_batch_names_stay_text(spark, scratch, first, second):
     for name in (first, second):
         load_sales_batch(spark, scratch, rows, name).collect()
     assert clean_sales_table(spark, scratch).count() == 5
+
+
+def test_statements_are_answered_from_the_stored_tables_they_name(spark, scratch):
+    # Made-up masters and till lines.
+    products = landed(spark, PRODUCTS, [("A", "Rice", "Staples", "10", "12", "5"), ("B", "Soap", "Home", "3", "5", "5")])
+    sales = landed(spark, SALES, [
+        ("s1", "2025-03-01", "A", None, "2", "0", "24", "CASH"),
+        ("s2", "2025-03-01", "B", None, "1", "0", "5", "UPI"),
+        ("s3", "2025-03-02", "A", None, "1", "0", "12", "UPI"),
+    ])
+    shop = Shop({PRODUCTS.table: products, SALES.table: sales})
+    jobs.publish_warehouse(spark, shop, scratch, ["dim_product", "fact_sales"])
+    profit = "SELECT product_id, sum(gross_profit) AS p FROM fact_sales GROUP BY product_id ORDER BY product_id"
+    assert [(r.product_id, r.p) for r in jobs.warehouse_sql(spark, scratch, profit).collect()] == [("A", 6), ("B", 2)]
+    names = "SELECT count(*) AS n FROM fact_sales JOIN dim_product USING (product_id) WHERE category = 'Staples'"
+    assert jobs.warehouse_sql(spark, scratch, names).first().n == 2
