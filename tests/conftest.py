@@ -11,9 +11,6 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("shopledger-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shopledger-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 
