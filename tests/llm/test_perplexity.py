@@ -1,17 +1,36 @@
-"""The sign model sums to one, and tells good from bad documents that it has not seen."""
+"""The character model sums to one, and tells good from bad documents that it has not seen."""
 
 import os
+import random
 
-import numpy as np
-
-from shopledger.llm.perplexity import SIGNS, count_grams, judge_perplexity, log_probabilities
+from shopledger.llm.perplexity import CHARACTERS, count_runs, in_batches, judge_perplexity, log_probabilities
 
 
 def test_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("the cat sat on the mat. " * 9,), (None,), ("",), ("x" * 70_000,), ("ÄÖ 12",)], "text string")
-    table = count_grams(docs).toPandas()
-    p = 2.0 ** log_probabilities(table["gram"].to_numpy(), table["n"].to_numpy()).astype(float)
-    assert np.allclose(p.reshape(-1, SIGNS).sum(axis=1), 1, atol=1e-4)
+    texts = ["the cat sat on the mat. " * 9, None, "", "x" * 70_000, "ÄÖ 12 \x00 猫"]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    runs = count_runs(*in_batches(docs, docs.select("doc_id"))).select("run", "n")
+    letters = sorted(set("".join(t or "" for t in texts)) | {" "})
+    heads = ["the", " ca", "xxx", "qqq", "   ", "猫猫猫"]
+    asked = [(bytearray((h + c).encode("utf-32-le")), 0) for h in heads for c in [*letters, "\u0416"]]
+    found = log_probabilities(runs.union(spark.createDataFrame(asked, "run binary, n int"))).collect()
+    p = {bytes(r.run).decode("utf-32-le"): 2.0**r.log for r in found}
+    for h in heads:  # all characters never seen are as likely as the last one
+        total = sum(p[h + c] for c in letters) + (CHARACTERS - len(letters)) * p[h + "\u0416"]
+        assert abs(total - 1) < 1e-4
+
+
+def test_every_script_is_read(spark):
+    # Made up for the test: sentences of a few words, and the same letters in random order.
+    rng, rows = random.Random(5), []
+    scripts = {"ru": "мама мыла раму каждый вечер после работы дома", "el": "η γάτα κάθεται στο χαλί και κοιτάζει έξω", "EN": "THE CAT SAT ON A MAT AND LOOKED OUT"}
+    for lang, words in scripts.items():
+        for i in range(120):
+            text = " ".join(rng.choices(words.split(), k=60))
+            rows.append((len(rows), lang, text if i < 110 else "".join(rng.sample(text, len(text))), i < 110))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, good boolean")
+    kept = {r.doc_id: r.kept for r in judge_perplexity(docs, docs.where("good and doc_id % 2 = 0").select("doc_id")).collect()}
+    assert kept == {i: good for i, _, _, good in rows}
 
 
 def test_held_out_documents(spark, data_root):
