@@ -28,7 +28,8 @@ def archive_records(pages: DataFrame) -> DataFrame:
 
     Of equal payloads of at least ``MIN_SHARED_BYTES``, the page with the smallest page_id
     carries the payload; the others are revisits that name it and have no body. A null html is
-    an empty payload, a null url an empty address.
+    an empty payload, a null url an empty address. A null page_id is an empty number, read back as
+    null; such a page always carries its payload.
     """
     payload = F.coalesce("html", F.lit(""))
     read = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
@@ -42,7 +43,7 @@ def archive_records(pages: DataFrame) -> DataFrame:
     joined = read.join(firsts, F.col("digest") == F.col("same"), "left")
     revisit = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    page = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
+    page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     return joined.select(
         F.concat(
             F.lit(MARK),

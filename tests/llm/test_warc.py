@@ -3,7 +3,9 @@
 import hashlib
 import os
 
-from shopledger.llm.warc import END, MARK, page_archive_round_trip, read_archives, write_archives
+from pyspark.sql import functions as F
+
+from shopledger.llm.warc import END, MARK, archive_records, page_archive_round_trip, read_archives, write_archives
 
 
 def expected(pages):
@@ -40,8 +42,6 @@ def test_false_records_inside_pages(spark, scratch):
 def test_blocks_of_a_large_plain_archive(spark, scratch):
     rows = [(i, "u", ("w%d " % i) * (i % 90) + (FALSE_RECORD if i % 7 == 0 else "")) for i in range(900)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    from shopledger.llm.warc import archive_records
-
     archive_records(pages).coalesce(1).write.option("lineSep", END).text(f"{scratch}/plain")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
@@ -51,6 +51,17 @@ def test_blocks_of_a_large_plain_archive(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_pages_without_id(spark, scratch):
+    body = "long " * 40
+    rows = [(None, "a", "first"), (1, "b", body), (None, "c", body), (2, "d", body), (3, "e", "last")]
+    records = archive_records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    in_order = records.coalesce(1).sortWithinPartitions(F.regexp_extract("value", "Target-URI: (.)", 1))
+    in_order.write.option("lineSep", END).text(f"{scratch}/no-id")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in read_archives(spark, f"{scratch}/no-id").collect()]
+    want = [(None, 5, "response", None), (1, 200, "response", None), (None, 200, "response", None), (2, 200, "revisit", 1), (3, 4, "response", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_all_pages(spark, data_root):
     folder = os.path.join(data_root, "odd")
     pages = [tuple(r)[:3] for r in spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html").collect()]
