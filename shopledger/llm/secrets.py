@@ -31,7 +31,10 @@ KINDS = ("assign", "access", "hex", "tagged")
 #: Words and single signs; a word may end in the padding of encoded data.
 TOKEN = re.compile(r"""\w(?:[\w+/.~@%$!#*-]*[\w+/~$!#*-])?(?:==?(?=[\s"',;)]|$))?|[^\w\s]""")
 #: Windows around these are tagged; running words without any are outside of secrets.
-UNUSUAL = re.compile("[0-9=]")
+UNUSUAL = re.compile(
+    r"[0-9=]|[a-z][A-Z]|[^\W_]{20}|\w-\w+-\w|"
+    + "|".join(map(either_case, ("passw", "passphrase", "pwd", "secret", "token", "auth", "bearer", "credential", "key")))
+)
 BEFORE, AFTER = 60, 90
 NAMING = re.compile(r"pass(?:word|wd|phrase)?$|pwd$|secret|token|key$|auth|bearer|credential", re.IGNORECASE)
 CODE = re.compile(r"""[{};]|\w["']? ?= ?["'\w]""")
@@ -51,6 +54,8 @@ def shape(word: str) -> list[str]:
         out.append("naming")
     if "@" in word or "." in word or "//" in word:
         out.append("address")
+    if "-" in word:
+        out.append(f"dashes:{min(word.count('-'), 3)}")
     letters = sum(map(str.isalpha, word))
     if digit and letters:
         turns = sum(a.isdigit() != b.isdigit() for a, b in zip(word, word[1:]))
@@ -71,8 +76,8 @@ def features(words: list[str], code: bool) -> list[list[str]]:
     return out
 
 
-def made_up_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]:
-    """Words, tags (0 outside, 1 begin, 2 inside) and kind of text of invented lines."""
+def made_up_texts(n: int, seed: int) -> list[tuple[str, int, int, bool]]:
+    """Invented lines: text, start and end of its secret (equal if there is none) and whether it stands in code."""
     rng = random.Random(seed)
     pick = lambda signs, a, b: "".join(rng.choices(signs, k=rng.randint(a, b)))
     letters, mixed = string.ascii_lowercase, string.ascii_letters + string.digits
@@ -83,6 +88,8 @@ def made_up_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]:
             lambda: pick(mixed, 16, 44), lambda: pick(mixed + "+/", 20, 60) + "=" * rng.randint(0, 2), lambda: pick(letters, 4, 9) + number(2, 5) + rng.choice("!$#*"),
             lambda: "sk_" + pick(mixed, 20, 40), lambda: pick("0123456789ABCDEF", 20, 40), lambda: pick(mixed + "-_", 24, 50) + "9",
             lambda: " ".join(pick(mixed, 12, 20) for _ in range(2)),
+            lambda: pick(string.ascii_letters, 14, 40), lambda: pick(letters, 4, 9) + pick(string.ascii_uppercase, 4, 9) + pick(letters, 3, 9),
+            lambda: "".join(pick(letters, 4, 8).capitalize() for _ in range(rng.randint(3, 5))), lambda: "-".join(pick(letters, 3, 9) for _ in range(rng.randint(4, 6))),
         ]
     )()
     harmless = lambda: rng.choice(
@@ -93,11 +100,13 @@ def made_up_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]:
             lambda: f"https://{pick(letters, 3, 9)}.com/{pick(letters, 3, 9)}/{number(1, 6)}", lambda: f"{pick(letters, 3, 8)}_{pick(letters, 3, 8)} = {number(1, 5)}",
             lambda: pick(letters, 3, 9) + pick(letters, 3, 9).capitalize() + number(1, 2), lambda: f"{number(1, 3)}%", lambda: f"{word()} = {word()}", lambda: pick(string.ascii_uppercase, 3, 20) + "!!",
             lambda: rng.choice(["the secret of", "a token = the", "key: value", "password reset 24", "token 5 of 9"]), lambda: f"{number(1, 3)}x{number(2, 4)}", lambda: word() + rng.choice(["***", "$$$", "###"]),
+            lambda: f"{rng.choice(['the password', 'a key', 'bearer', 'author', 'keyboard', 'credentials', 'passphrase', 'auth', 'Tokens', 'secret'])} {word()} {word()}",
+            lambda: "-".join(pick(letters, 2, 8) for _ in range(rng.randint(2, 4))), lambda: pick(letters, 12, 30), lambda: pick(letters, 3, 9) + pick(letters, 3, 9).capitalize(),
         ]
     )()
     lines = []
     for _ in range(n):
-        text, hidden = " ".join(word() for _ in range(rng.randint(0, 7))) + " ", None
+        text, hidden, start = " ".join(word() for _ in range(rng.randint(0, 7))) + " ", "", 0
         if rng.random() < 0.4:
             name = rng.choice(["pwd", "PASSWORD", "auth", "Bearer", "client_secret", "access_token", "private_key", "credential", "passphrase", "db_password", "auth_key"])
             quote = rng.choice(["", "", '"', "'"])
@@ -108,13 +117,18 @@ def made_up_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]:
         else:
             text += harmless()
         text += " " + " ".join(word() for _ in range(rng.randint(0, 7)))
+        lines.append((text, start, start + len(hidden), rng.random() < 0.5))
+    return lines
+
+
+def made_up_lines(n: int, seed: int) -> list[tuple[list[str], list[int], bool]]:
+    """Words, tags (0 outside, 1 begin, 2 inside) and kind of text of invented lines."""
+    lines = []
+    for text, start, end, code in made_up_texts(n, seed):
         found = list(TOKEN.finditer(text))
-        tags = [0] * len(found)
-        if hidden:
-            inside = [i for i, m in enumerate(found) if start <= m.start() < start + len(hidden)]
-            for i in inside:
-                tags[i] = 1 if i == inside[0] else 2
-        lines.append(([m[0] for m in found], tags, rng.random() < 0.5))
+        inside = [i for i, m in enumerate(found) if start <= m.start() < end]
+        tags = [0 if i not in inside else 1 if i == inside[0] else 2 for i in range(len(found))]
+        lines.append(([m[0] for m in found], tags, code))
     return lines
 
 
@@ -217,8 +231,6 @@ def tagged_secrets(text: str, tagger: Tagger) -> list[tuple[int, int, str]]:
     found, code = [], None
     for start, end in windows(text):
         tokens = list(TOKEN.finditer(text, start, end))
-        if not any(len(m[0]) >= 6 and any(map(str.isdigit, m[0])) for m in tokens):
-            continue
         code = bool(CODE.search(text)) if code is None else code
         for m, tag in zip(tokens, tagger.tag([m[0] for m in tokens], code)):
             if tag == 1:
@@ -229,9 +241,14 @@ def tagged_secrets(text: str, tagger: Tagger) -> list[tuple[int, int, str]]:
 
 
 def secret_spans(text: str, tagger: Tagger) -> list[tuple[int, int, str]]:
-    """All spans in order; tagged ones only where no pattern has found anything."""
-    known = known_secrets(text)
-    added = [s for s in tagged_secrets(text, tagger) if not any(s[0] < k[1] and k[0] < s[1] for k in known)]
+    """All spans in order; of tagged ones, what the patterns have left over."""
+    known, added = known_secrets(text), []
+    for start, end, kind in tagged_secrets(text, tagger):
+        for a, b in [k[:2] for k in known if k[0] < end and start < k[1]] + [(end, end)]:
+            rest = text[start:a]
+            if rest.strip():
+                added.append((start + len(rest) - len(rest.lstrip()), start + len(rest.rstrip()), kind))
+            start = max(start, b)
     return sorted(known + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
