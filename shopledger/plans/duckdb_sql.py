@@ -497,4 +497,13 @@ UNION ALL SELECT 'festival_demand', (SELECT count(*) FROM festival_demand)""")
 QUALITY_COUNTS_STREAM_SQL = QUALITY_REPORT_SQL.replace(
     "FROM q", "FROM q WHERE dataset IN ('sales', 'payments', 'purchases', 'credit')")
 
-
+# Per feed: rows read and kept, and the sum of an amount or of the lengths of names.
+CSV_SHOP_IMPORT_SQL = _with("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS feed, (SELECT count(*) FROM {t}) AS rows_read, count(*) AS rows_kept,"
+    f" CAST(coalesce(sum({v}), 0) AS DECIMAL(38,5)) AS control_total FROM {c}"
+    for t, c, v in (
+        ("products", "clean_products", "selling_price"), ("customers", "clean_customers", "length(customer_name)"),
+        ("suppliers", "clean_suppliers", "length(supplier_name)"), ("festivals", "clean_festivals", "length(festival_name)"),
+        ("shop_sales", "clean_sales", "sales_amount"), ("upi_payments", "clean_payments", "amount"),
+        ("purchases", "clean_purchases", "purchase_amount"), ("credit_records", "clean_credit", "outstanding_amount"),
+    )))

@@ -8,12 +8,15 @@ tables, and a run stopped part way can simply be started again.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopledger.operators.analysis import attach_scalars
 from shopledger.plans.warehouse import CLEAN_FEED_ORDER, WAREHOUSE_TABLES, Shop
 from shopledger.sources import ingest, sinks
+from shopledger.sources.feeds import ALL_FEEDS
 
 # Feeds whose clean rows can be read back from a published table.
 PUBLISHED_FEEDS = {
@@ -58,6 +61,44 @@ def clean_all_feeds(spark: SparkSession, source_dir: str, out_root: str) -> Data
     )
 
 
+# What the control total of an import adds up, per feed (names: their length in characters).
+CONTROL_AMOUNTS = {
+    "products": "selling_price", "sales": "sales_amount", "payments": "amount",
+    "purchases": "purchase_amount", "credit": "outstanding_amount",
+}
+CONTROL_NAMES = {"customers": "customer_name", "suppliers": "supplier_name", "festivals": "festival_name"}
+
+
+def import_csv_feeds(
+    spark: SparkSession, csv_root: str, out_root: str, files: dict[str, str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Import the shops' CSV exports of all eight feeds, clean them and store the clean feeds.
+
+    ``files`` names each feed's file or folder under ``csv_root`` (``<table>.csv`` where it says
+    nothing). The exports have no line numbers: the first valid row of an id in file order
+    stays. A feed that lacks a required column stops the import before anything is cleaned.
+    Returns ``(feed, rows_read, rows_kept, control_total)``, counted from what was stored.
+    """
+    raw = {
+        f.table: ingest.land_csv_feed(
+            spark, f"{csv_root}/{(files or {}).get(f.table, f.table + '.csv')}", f, f"{out_root}/landed/{f.table}", multi_line
+        )
+        for f in ALL_FEEDS
+    }
+    stored, _ = run_clean_stage(spark, Shop(raw), out_root)
+    parts = []
+    for f in ALL_FEEDS:
+        if f.dataset in CONTROL_AMOUNTS:
+            value = F.col(CONTROL_AMOUNTS[f.dataset])
+        else:
+            value = F.char_length(CONTROL_NAMES[f.dataset])
+        total = F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,5)").alias("control_total")
+        kept = stored[f.dataset].agg(F.count(F.lit(1)).alias("rows_kept"), total)
+        read = raw[f.table].agg(F.count(F.lit(1)).alias("rows_read"))
+        parts.append(attach_scalars(read, kept).select(F.lit(f.table).alias("feed"), "rows_read", "rows_kept", "control_total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def warehouse_build(shop: Shop) -> DataFrame:
     """Model stage alone: the eleven warehouse tables' row counts, built from the clean feeds."""
     return row_counts(shop.warehouse())

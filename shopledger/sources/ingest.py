@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.parsing import text_or_null
@@ -86,23 +86,60 @@ def read_feeds(spark: SparkSession, source_dir: str, feeds=ALL_FEEDS, keep_raw:
     return LandedFeeds(spark, source_dir, feeds, keep_raw)
 
 
+# The dialect of the shops' exports: a header in every file, quotes inside a field doubled, spaces
+# kept, nothing inferred. A file whose header differs from the first one's is an error, so
+# that no column is ever read under another one's name.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "inferSchema": False,
+    "enforceSchema": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
-    """Read a landed CSV feed with a header row, in the dialect the CSV reports are written in.
+    """Read a landed CSV feed that carries ``line_no`` and, for transactions, ``received_at``.
+
+    Every column is text until the cleaner parses it. ``multi_line`` allows quoted line
+    breaks, at the cost of reading each file in one task.
+    """
+    return conform(spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(path), feed)
 
-    Quotes inside a field are doubled, spaces are kept and nothing is inferred: every column
-    is text until the cleaner parses it. The file must carry ``line_no``. ``multi_line``
-    allows quoted line breaks, at the cost of reading each file in one task.
+
+def land_csv_feed(spark: SparkSession, path: str, feed: Feed, place: str, multi_line: bool = True) -> DataFrame:
+    """Store a CSV export without line numbers under ``place`` and return it numbered in file order.
+
+    ``path`` is one file or a folder of files whose names follow each other in time. A row's
+    ``line_no`` is its place in the feed: large files are read in several splits at once, so
+    rows are numbered within their split, and each split starts where the rows of all earlier
+    ones end. Only one short row per split is sorted for that. Transactions count as
+    received when their file was last written.
+
+    With ``multi_line`` fields may hold line breaks and a task reads a whole file; without it
+    large files are split.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    rows = spark.read.options(**CSV_DIALECT, multiLine=multi_line).csv(path)
+    business = [c for c in rows.columns if c not in feed.landing_columns]
+    read = rows.select(
+        *[F.col(f"`{c}`") for c in business],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("_metadata.file_modification_time").alias(RECEIVED_AT),
+    )
+    # Ids of rows hold only within one reading, so what was read is stored before it is numbered.
+    read.write.mode("overwrite").parquet(f"{place}/rows")
+    stored = spark.read.parquet(f"{place}/rows")
+    splits = stored.groupBy("_file", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    offsets.write.mode("overwrite").parquet(f"{place}/splits")
+    numbered = stored.join(spark.read.parquet(f"{place}/splits"), ["_file", "_start"]).withColumn(
+        LINE_NO, F.col("_before") + F.col("_row") - F.col("_first") + 1
     )
-    return conform(df, feed)
+    return conform(numbered.select(*business, *feed.landing_columns), feed)
 
 
 def ingest_summary(feeds: dict[str, DataFrame]) -> DataFrame:
