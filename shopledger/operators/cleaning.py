@@ -133,10 +133,6 @@ def first_valid_rows(parsed: DataFrame, key: str, order: str = LINE_NO) -> DataF
     )
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col(INVALID))
-
-
 def clean_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed, valid, first-per-key rows of one feed, keeping ``line_no`` and helper flags.
 

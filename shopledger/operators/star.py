@@ -91,17 +91,21 @@ def sales_enriched(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
-    return sales_enriched(sales, products).select(*FACT_SALES_COLUMNS)
+# Stored facts also keep the landing line that each row came from (``extra``), so that a later
+# load can tell which of two rows came first.
 
 
-def fact_payments(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("date_id", date_key("transaction_date")).select(*FACT_PAYMENTS_COLUMNS)
+def fact_sales(sales: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return sales_enriched(sales, products).select(*FACT_SALES_COLUMNS, *extra)
 
 
-def fact_purchases(purchases: DataFrame) -> DataFrame:
-    return purchases.withColumn("date_id", date_key("purchase_date")).select(*FACT_PURCHASES_COLUMNS)
+def fact_payments(payments: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return payments.withColumn("date_id", date_key("transaction_date")).select(*FACT_PAYMENTS_COLUMNS, *extra)
 
 
-def fact_credit(credit: DataFrame) -> DataFrame:
-    return credit.withColumn("date_id", date_key("credit_date")).select(*FACT_CREDIT_COLUMNS)
+def fact_purchases(purchases: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return purchases.withColumn("date_id", date_key("purchase_date")).select(*FACT_PURCHASES_COLUMNS, *extra)
+
+
+def fact_credit(credit: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return credit.withColumn("date_id", date_key("credit_date")).select(*FACT_CREDIT_COLUMNS, *extra)

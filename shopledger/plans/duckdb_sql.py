@@ -507,3 +507,69 @@ CSV_SHOP_IMPORT_SQL = _with("\nUNION ALL\n".join(
         ("shop_sales", "clean_sales", "sales_amount"), ("upi_payments", "clean_payments", "amount"),
         ("purchases", "clean_purchases", "purchase_amount"), ("credit_records", "clean_credit", "outstanding_amount"),
     )))
+
+INCREMENTAL_WAREHOUSE_LOAD_SQL = _with(f"""
+, span AS (
+  SELECT min(d) AS lo, max(d) AS hi FROM (
+    SELECT sale_date AS d FROM clean_sales UNION ALL SELECT transaction_date FROM clean_payments
+    UNION ALL SELECT purchase_date FROM clean_purchases UNION ALL SELECT credit_date FROM clean_credit)),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM span WHERE lo IS NOT NULL),
+dim_date AS (SELECT {_key('full_date')} AS date_id FROM days)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(coalesce(sum({c}), 0) AS DECIMAL(38,5)) AS control_total FROM {t}"
+    for t, c in (
+        ("dim_date", "date_id"), ("fact_sales", "gross_profit"), ("fact_payments", "amount"),
+        ("fact_purchases", "purchase_amount"), ("fact_credit", "outstanding_amount"),
+        ("inventory_snapshot", "current_stock_estimate"), ("payment_reconciliation", "difference"),
+        ("festival_demand", "festival_window_units"),
+    )))
+
+STOCK_LEDGER_SQL = _with("""
+, moves AS (
+  SELECT product_id, purchase_date AS day, coalesce(quantity, 0) AS i, 0 AS o FROM clean_purchases
+  UNION ALL SELECT product_id, sale_date, 0, coalesce(quantity, 0) FROM clean_sales),
+days AS (SELECT product_id, day, sum(i) AS i, sum(o) AS o FROM moves GROUP BY ALL),
+balances AS (SELECT *, sum(i - o) OVER (PARTITION BY product_id ORDER BY day) AS balance FROM days)
+SELECT product_id, day, CAST(i AS DECIMAL(28,3)) AS units_in, CAST(o AS DECIMAL(28,3)) AS units_out,
+       CAST(balance AS DECIMAL(29,3)) AS balance,
+       CASE WHEN balance <= 0 THEN (
+         SELECT min(e.day) FROM balances e WHERE e.product_id = b.product_id AND e.day <= b.day
+           AND e.day > coalesce((SELECT max(p.day) FROM balances p
+                                 WHERE p.product_id = b.product_id AND p.day < b.day AND p.balance > 0), DATE '0001-01-01'))
+       END AS short_since
+FROM balances b""")
+
+# Units are laid out as ranges on both sides, and every sale meets the purchases it overlaps.
+FIFO_SALES_PROFIT_SQL = _with("""
+, bought AS (
+  SELECT product_id, unit_cost, sum(coalesce(quantity, 0)) OVER w AS hi, sum(coalesce(quantity, 0)) OVER w - coalesce(quantity, 0) AS lo
+  FROM clean_purchases WINDOW w AS (PARTITION BY product_id ORDER BY purchase_date, purchase_id ROWS UNBOUNDED PRECEDING)),
+sold AS (
+  SELECT *, sum(coalesce(quantity, 0)) OVER w AS hi, sum(coalesce(quantity, 0)) OVER w - coalesce(quantity, 0) AS lo
+  FROM clean_sales WINDOW w AS (PARTITION BY product_id ORDER BY sale_date, sale_id ROWS UNBOUNDED PRECEDING)),
+met AS (
+  SELECT s.sale_id, sum((least(s.hi, b.hi) - greatest(s.lo, b.lo)) * b.unit_cost) AS cost,
+         sum(least(s.hi, b.hi) - greatest(s.lo, b.lo)) FILTER (WHERE b.unit_cost IS NOT NULL) AS units
+  FROM sold s JOIN bought b ON b.product_id = s.product_id AND b.lo < s.hi AND s.lo < b.hi GROUP BY s.sale_id),
+costed AS (
+  SELECT s.*, CAST(coalesce(m.cost, 0) AS DECIMAL(38,5)) AS fifo_cost,
+         CAST(coalesce(s.quantity, 0) - coalesce(m.units, 0) AS DECIMAL(28,3)) AS uncosted_units
+  FROM sold s LEFT JOIN met m ON m.sale_id = s.sale_id)
+SELECT sale_id, sale_date, product_id, fifo_cost, uncosted_units,
+       CASE WHEN quantity IS NOT NULL AND uncosted_units = 0 THEN CAST(sales_amount - fifo_cost AS DECIMAL(38,5)) END AS fifo_profit
+FROM costed""")
+
+_LETTERS = "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+UNMATCHED_REFERENCES_SQL = _with("\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_id, count(*) AS row_count,
+       (SELECT min(r.{k}) FROM {target} r
+        WHERE translate(trim(r.{k}, ' '), {_LETTERS}) = translate(trim(f.{c}, ' '), {_LETTERS})) AS likely_id
+FROM {source} f WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {k} FROM {target} WHERE {k} IS NOT NULL) GROUP BY {c}"""
+    for t, source, c, target, k in (
+        ("fact_sales", "clean_sales", "product_id", "clean_products", "product_id"),
+        ("fact_sales", "clean_sales", "customer_id", "clean_customers", "customer_id"),
+        ("fact_payments", "clean_payments", "sale_id", "clean_sales", "sale_id"),
+        ("fact_purchases", "clean_purchases", "product_id", "clean_products", "product_id"),
+        ("fact_purchases", "clean_purchases", "supplier_id", "clean_suppliers", "supplier_id"),
+        ("fact_credit", "clean_credit", "customer_id", "clean_customers", "customer_id"),
+    )))

@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.analysis import attach_scalars
-from shopledger.plans.warehouse import CLEAN_FEED_ORDER, WAREHOUSE_TABLES, Shop
+from shopledger.plans.warehouse import CLEAN_FEED_ORDER, FACT_KEYS, WAREHOUSE_TABLES, Shop
 from shopledger.sources import ingest, sinks
 from shopledger.sources.feeds import ALL_FEEDS
+from shopledger.sources.versions import (
+    Version,
+    add_part,
+    current_version,
+    make_current,
+    new_folder,
+    read_current,
+    read_rows,
+    read_version,
+)
 
 # Feeds whose clean rows can be read back from a published table.
 PUBLISHED_FEEDS = {
@@ -99,31 +109,41 @@ def import_csv_feeds(
     return reduce(DataFrame.unionByName, parts)
 
 
-def warehouse_build(shop: Shop) -> DataFrame:
-    """Model stage alone: the eleven warehouse tables' row counts, built from the clean feeds."""
-    return row_counts(shop.warehouse())
-
-
-def publish_warehouse(spark: SparkSession, shop: Shop, warehouse_root: str, names=WAREHOUSE_TABLES) -> None:
-    """Replace the named warehouse tables under ``warehouse_root``.
+def publish_warehouse(spark: SparkSession, shop: Shop, warehouse_root: str, names=WAREHOUSE_TABLES) -> Version:
+    """Replace the named warehouse tables under ``warehouse_root`` by a new version, and make it current.
 
     Dimensions and facts go first; the calendar and the analysis tables are then built from the
-    stored ones, so each feed is cleaned once.
+    stored ones, so each feed is cleaned once. Readers keep the old version until all tables are
+    written; tables that are not named stay as they are.
     """
+    version, folder = (current_version(spark, warehouse_root) or Version()).copy(), new_folder()
+    version.keys.update(FACT_KEYS)
     for name in names:
         if name not in DERIVED_TABLES:
-            sinks.write_table(getattr(shop, name), warehouse_root, name)
-    stored = {feed: sinks.read_table(spark, warehouse_root, t) for feed, t in PUBLISHED_FEEDS.items() if t in names}
-    model = shop.with_stored(stored)
+            add_part(shop.stored_table(name), warehouse_root, version, folder, name)
+    stored = {feed: read_rows(spark, warehouse_root, version, t) for feed, t in PUBLISHED_FEEDS.items() if t in names}
+    publish_derived(shop.with_stored(stored), warehouse_root, version, folder, names)
+    if set(names) >= set(FACT_KEYS):
+        version.loaded = []
+    make_current(spark, warehouse_root, version)
+    return version
+
+
+def publish_derived(model: Shop, root: str, version: Version, folder: str, names=WAREHOUSE_TABLES) -> None:
     for name in names:
         if name in DERIVED_TABLES:
-            sinks.write_table(getattr(model, name), warehouse_root, name)
+            add_part(getattr(model, name), root, version, folder, name)
 
 
 def warehouse_refresh(spark: SparkSession, shop: Shop, warehouse_root: str) -> DataFrame:
     """Replace the eleven warehouse tables under ``warehouse_root``; counts read back."""
-    publish_warehouse(spark, shop, warehouse_root)
-    return row_counts({n: sinks.read_table(spark, warehouse_root, n) for n in WAREHOUSE_TABLES})
+    version = publish_warehouse(spark, shop, warehouse_root)
+    return row_counts(read_version(spark, warehouse_root, version, WAREHOUSE_TABLES))
+
+
+def warehouse_build(spark: SparkSession, shop: Shop, out_root: str) -> DataFrame:
+    """Model stage alone: build and store the eleven warehouse tables from the clean feeds, and count them."""
+    return warehouse_refresh(spark, shop, out_root)
 
 
 def csv_reports_export(spark: SparkSession, shop: Shop, out_root: str) -> DataFrame:
@@ -142,15 +162,13 @@ def tables_named(sql: str) -> list[str]:
     return [n for n in WAREHOUSE_TABLES if re.search(rf"\b{n}\b", sql, re.IGNORECASE)]
 
 
-def register_warehouse(spark: SparkSession, warehouse_root: str, names: list[str]) -> None:
-    """Register each stored warehouse table as a temporary view of the same name."""
-    for name in names:
-        sinks.read_table(spark, warehouse_root, name).createOrReplaceTempView(name)
-
-
 def warehouse_sql(spark: SparkSession, warehouse_root: str, sql: str) -> DataFrame:
-    """Run SQL text over the stored warehouse tables that it names, as analysts and dashboards do."""
-    register_warehouse(spark, warehouse_root, tables_named(sql))
+    """Run SQL text over the stored warehouse tables that it names, as analysts and dashboards do.
+
+    They become temporary views of their names, all from the version that is current now.
+    """
+    for name, table in read_current(spark, warehouse_root, tables_named(sql)).items():
+        table.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
@@ -173,8 +191,7 @@ def full_etl_run(spark: SparkSession, source_dir: str, out_root: str) -> DataFra
     warehouse_root = f"{out_root}/warehouse"
     published = warehouse_refresh(spark, model, warehouse_root)
     reports = {"data_quality_report": stored_quality}
-    for name in CSV_REPORTS[1:]:
-        reports[name] = sinks.read_table(spark, warehouse_root, name)
+    reports.update(read_current(spark, warehouse_root, CSV_REPORTS[1:]))
     sinks.write_csv_reports(spark, reports, f"{out_root}/csv")
     quality_count = row_counts({"data_quality_report": stored_quality})
     return published.unionByName(quality_count)

@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import estimates, forecast, quality, reports, segments
-from shopledger.plans import jobs
+from shopledger.operators import estimates, forecast, quality, references, reports, segments, stock
+from shopledger.plans import dashboard, jobs
 from shopledger.plans.warehouse import Shop
 from shopledger.session import fresh_location
 from shopledger.sources import ingest
@@ -147,6 +147,25 @@ def festival_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return _shop(spark, source_dir).festival_demand
 
 
+def stock_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return stock.stock_ledger(shop.sales_lines, shop.purchase_lines)
+
+
+def fifo_sales_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return stock.fifo_sales_profit(shop.sales_lines, shop.fact_purchases)
+
+
+def unmatched_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return references.unmatched_references({
+        "fact_sales": shop.sales_lines, "fact_payments": shop.payments, "fact_purchases": shop.purchase_lines,
+        "fact_credit": shop.credit, "dim_product": shop.products, "dim_customer": shop.customers,
+        "dim_supplier": shop.suppliers,
+    })
+
+
 # --- reports ---------------------------------------------------------------------------------
 
 
@@ -231,13 +250,20 @@ def clean_all_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.warehouse_build(_shop(spark, source_dir))
+    return jobs.warehouse_build(spark, _shop(spark, source_dir), fresh_location(spark, "warehouse_build"))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.warehouse_refresh(spark, _shop(spark, source_dir), fresh_location(spark, "warehouse"))
 
 
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the warehouse, then answer every dashboard panel from what was stored."""
+    root = fresh_location(spark, "dashboard_refresh")
+    jobs.publish_warehouse(spark, _shop(spark, source_dir), root)
+    return dashboard.dashboard_refresh(spark, root, DEFAULT_AGING_AS_OF)
+
+
 def csv_reports_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.csv_reports_export(spark, _shop(spark, source_dir), fresh_location(spark, "csv_reports"))
 

@@ -19,6 +19,7 @@ from shopledger.sources.feeds import (
     CREDIT,
     CUSTOMERS,
     FESTIVALS,
+    LINE_NO,
     PAYMENTS,
     PRODUCTS,
     PURCHASES,
@@ -32,6 +33,9 @@ WAREHOUSE_TABLES = (
     "dim_date", "dim_product", "dim_customer", "dim_supplier", "fact_sales", "fact_payments",
     "fact_purchases", "fact_credit", "inventory_snapshot", "payment_reconciliation", "festival_demand",
 )
+FACT_KEYS = {
+    "fact_sales": "sale_id", "fact_payments": "transaction_id", "fact_purchases": "purchase_id", "fact_credit": "credit_id",
+}
 QUALITY_FEEDS = (PRODUCTS, CUSTOMERS, SUPPLIERS, SALES, PAYMENTS, PURCHASES, CREDIT)
 
 
@@ -187,6 +191,15 @@ class Shop:
     def festival_demand(self) -> DataFrame:
         return analysis.festival_demand(self.festivals, self.products, self.sales_lines)
 
+    def stored_table(self, name: str) -> DataFrame:
+        """A warehouse table as it is stored: facts also carry the ``line_no`` of each row."""
+        keep = (LINE_NO,)
+        if name == "fact_sales":
+            return star.fact_sales(self.sales, self.products, keep)
+        if name in FACT_KEYS:
+            return getattr(star, name)(getattr(self, name.removeprefix("fact_")), keep)
+        return getattr(self, name)
+
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 

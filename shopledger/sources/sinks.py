@@ -47,29 +47,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
 
-def publish_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, partition_by: dict[str, list[str]] | None = None
-) -> DataFrame:
-    """Replace each table under ``root`` and return ``(table_name, row_count)`` read back.
-
-    A table that exists is fully replaced, never appended to. Writing is one job per
-    table; the returned counts come from reading the stored files, not from the plans.
-    """
-    for name, df in tables.items():
-        write_table(df, root, name, (partition_by or {}).get(name))
-    return _counts(spark, [(n, read_table(spark, root, n)) for n in tables], "table_name")
-
-
-def publish_to_catalog(spark: SparkSession, tables: dict[str, DataFrame], database: str | None = None) -> DataFrame:
-    """Replace managed catalog tables of the same names; returns the counts read back."""
-    qualified = {}
-    for name, df in tables.items():
-        full = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").format("parquet").saveAsTable(full)
-        qualified[name] = full
-    return _counts(spark, [(n, spark.table(q)) for n, q in qualified.items()], "table_name")
-
-
 def write_csv_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each report as CSV with a header under ``root/<name>``; returns ``(report, row_count)``.
 

@@ -8,7 +8,7 @@ from shopledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.sql.maxMetadataStringLength": "10000"}
     session = build_session("shopledger-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session

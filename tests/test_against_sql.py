@@ -50,6 +50,9 @@ CASES = [
     ("supplier_purchase_spend", sql.SUPPLIER_PURCHASE_SPEND_SQL, False),
     ("sale_payment_match", sql.SALE_PAYMENT_MATCH_SQL, False),
     ("warehouse_build", sql.WAREHOUSE_COUNTS_SQL, False),
+    ("stock_ledger", sql.STOCK_LEDGER_SQL, False),
+    ("fifo_sales_profit", sql.FIFO_SALES_PROFIT_SQL, False),
+    ("unmatched_references", sql.UNMATCHED_REFERENCES_SQL, False),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

@@ -12,6 +12,7 @@ from shopledger.plans.incremental import clean_sales_table, load_sales_batch
 from shopledger.plans.warehouse import Shop
 from shopledger.sources import ingest, sinks
 from shopledger.sources.feeds import PRODUCTS, SALES
+from shopledger.sources.versions import read_current
 
 
 def test_csv_report_round_trip_keeps_text_and_nulls(spark, scratch):
@@ -58,9 +59,9 @@ def test_publish_twice_replaces_and_full_run_is_repeatable(spark, data_root, scr
     first = {r.table_name: r.row_count for r in jobs.full_etl_run(spark, source, scratch).collect()}
     second = {r.table_name: r.row_count for r in jobs.full_etl_run(spark, source, scratch).collect()}
     assert first == second and len(first) == 12
-    built = {r.table_name: r.row_count for r in jobs.warehouse_build(Shop.from_dir(spark, source)).collect()}
+    built = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, Shop.from_dir(spark, source), f"{scratch}/built").collect()}
     assert {k: v for k, v in first.items() if k != "data_quality_report"} == built
-    fact = sinks.read_table(spark, f"{scratch}/warehouse", "fact_sales")
+    fact = read_current(spark, f"{scratch}/warehouse", ["fact_sales"])["fact_sales"]
     assert fact.schema["gross_profit"].dataType.simpleString() == "decimal(28,5)"
     csv_counts = sinks.read_csv_report(spark, f"{scratch}/csv", "inventory_snapshot").count()
     assert csv_counts == first["inventory_snapshot"]
