@@ -43,14 +43,15 @@ class Version:
         return Version(**json.loads(json.dumps(asdict(self))))
 
 
-def _path(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """A location in any storage that Spark can open, and the file system it is on."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
     """The version that readers should use now, or None before the first one."""
-    path, files = _path(spark, f"{root}/{POINTER}")
+    path, files = hadoop_path(spark, f"{root}/{POINTER}")
     if not files.exists(path):
         return None
     stream = files.open(path)
@@ -63,11 +64,11 @@ def current_version(spark: SparkSession, root: str) -> Version | None:
 def make_current(spark: SparkSession, root: str, version: Version) -> None:
     """Switch all readers to ``version``, by renaming a finished file over the pointer."""
     fs = spark._jvm.org.apache.hadoop.fs
-    new, files = _path(spark, f"{root}/{POINTER}.{uuid.uuid4().hex}")
+    new, files = hadoop_path(spark, f"{root}/{POINTER}.{uuid.uuid4().hex}")
     stream = files.create(new, True)
     stream.write(bytearray(json.dumps(asdict(version)).encode()))
     stream.close()
-    old, _ = _path(spark, f"{root}/{POINTER}")
+    old, _ = hadoop_path(spark, f"{root}/{POINTER}")
     kind = getattr(fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(kind, 1)
     options[0] = kind.OVERWRITE

@@ -17,7 +17,7 @@ from shopledger.session import fresh_location
 from shopledger.sources import ingest
 from shopledger.sources.feeds import CREDIT, PAYMENTS, PRODUCTS, PURCHASES, SALES, TRANSACTION_FEEDS, Feed
 from shopledger.streaming import jobs
-from shopledger.streaming.jobs import StreamFolders
+from shopledger.streaming.jobs import StreamFolders, SummedTable
 from shopledger.streaming.sources import landed_stream
 
 
@@ -63,34 +63,35 @@ def payments_stream_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.stored_clean(spark, folders, PAYMENTS)
 
 
-def run_daily_revenue(spark: SparkSession, folders: StreamFolders) -> None:
-    _await([jobs.start_table(spark, folders, (SALES,), jobs.daily_revenue_aggregate, "daily_revenue",
-                             jobs.finish_daily_revenue)])
+def run_table(spark: SparkSession, folders: StreamFolders, table: SummedTable) -> DataFrame:
+    """Process all new clean rows into ``table`` and return its current sums."""
+    _await([jobs.start_table(spark, folders, table)])
+    return jobs.table_rows(spark, folders, table)
+
+
+def run_daily_revenue(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return jobs.daily_revenue(run_table(spark, folders, jobs.DAILY_REVENUE))
 
 
 def daily_revenue_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = StreamFolders(fresh_location(spark, "daily_revenue_stream"))
     run_first_rows(spark, _source(source_dir, SALES), SALES, folders)
-    run_daily_revenue(spark, folders)
-    return spark.read.parquet(folders.table("daily_revenue")).orderBy("sale_date")
+    return run_daily_revenue(spark, folders).orderBy("sale_date")
 
 
-def run_reconciliation(spark: SparkSession, folders: StreamFolders) -> None:
-    _await([jobs.start_table(spark, folders, (SALES, PAYMENTS), jobs.reconciliation_aggregate, "payment_reconciliation",
-                             jobs.finish_reconciliation)])
+def run_reconciliation(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return jobs.reconciliation(run_table(spark, folders, jobs.RECONCILIATION))
 
 
 def reconciliation_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = StreamFolders(fresh_location(spark, "reconciliation_stream"))
     run_first_rows(spark, _source(source_dir, SALES), SALES, folders)
     run_first_rows(spark, _source(source_dir, PAYMENTS), PAYMENTS, folders)
-    run_reconciliation(spark, folders)
-    return spark.read.parquet(folders.table("payment_reconciliation"))
+    return run_reconciliation(spark, folders)
 
 
-def run_inventory(spark: SparkSession, folders: StreamFolders, products: DataFrame) -> None:
-    _await([jobs.start_table(spark, folders, (SALES, PURCHASES), jobs.inventory_aggregate, "inventory_snapshot",
-                             jobs.finish_inventory(products))])
+def run_inventory(spark: SparkSession, folders: StreamFolders, products: DataFrame) -> DataFrame:
+    return jobs.inventory(run_table(spark, folders, jobs.PRODUCT_UNITS), products)
 
 
 def inventory_stream_update(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,22 +99,17 @@ def inventory_stream_update(spark: SparkSession, source_dir: str) -> DataFrame:
     products = _clean_products(spark, source_dir)
     run_first_rows(spark, _source(source_dir, SALES), SALES, folders)
     run_first_rows(spark, _source(source_dir, PURCHASES), PURCHASES, folders, products=products)
-    run_inventory(spark, folders, products)
-    return spark.read.parquet(folders.table("inventory_snapshot"))
+    return run_inventory(spark, folders, products)
 
 
-def run_outstanding(spark: SparkSession, folders: StreamFolders) -> None:
-    _await([jobs.start_table(spark, folders, (CREDIT,), jobs.outstanding_aggregate, "outstanding_by_customer",
-                             jobs.finish_outstanding)])
+def run_outstanding(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    return jobs.outstanding(run_table(spark, folders, jobs.OUTSTANDING))
 
 
 def outstanding_credit_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     folders = StreamFolders(fresh_location(spark, "outstanding_credit_stream"))
     run_first_rows(spark, _source(source_dir, CREDIT), CREDIT, folders)
-    run_outstanding(spark, folders)
-    return spark.read.parquet(folders.table("outstanding_by_customer")).orderBy(
-        F.col("outstanding").desc(), F.col("customer_id").asc_nulls_last()
-    )
+    return run_outstanding(spark, folders).orderBy(F.col("outstanding").desc(), F.col("customer_id").asc_nulls_last())
 
 
 def quality_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def test_stream_clean_and_daily_revenue_resume_across_deliveries(spark, scratch)
     _land(spark, landing, 2)
     # A restart with the same folders picks up only the new deliveries, one per batch.
     runs.run_first_rows(spark, landing, SALES, folders, with_counts=True, max_files_per_trigger=1)
-    runs.run_daily_revenue(spark, folders)
+    got_daily = runs.run_daily_revenue(spark, folders)
     # A rerun with nothing new changes nothing.
     runs.run_first_rows(spark, landing, SALES, folders, with_counts=True, max_files_per_trigger=1)
 
@@ -66,7 +66,6 @@ def test_stream_clean_and_daily_revenue_resume_across_deliveries(spark, scratch)
     no_products = spark.createDataFrame([], "product_id string, cost_price decimal(18,2), category string")
     facts = star.fact_sales(cleaning.clean_sales(_all_rows(spark)), no_products)
     expected_daily = reports.daily_revenue(facts)
-    got_daily = spark.read.parquet(folders.table("daily_revenue"))
     assert compare(got_daily.collect(), expected_daily.collect()) == []
 
     quality = jobs.stored_quality(spark, folders, (SALES,)).collect()[0]
@@ -103,23 +102,46 @@ def test_credit_stream_keeps_first_valid_line(spark, scratch):
     landed(spark, CREDIT, rows).write.parquet(landing)
     folders = StreamFolders(os.path.join(scratch, "job"))
     runs.run_first_rows(spark, landing, CREDIT, folders)
-    runs.run_outstanding(spark, folders)
-    got = {r.customer_id: str(r.outstanding) for r in spark.read.parquet(folders.table("outstanding_by_customer")).collect()}
+    got = {r.customer_id: str(r.outstanding) for r in runs.run_outstanding(spark, folders).collect()}
     assert got == {"C1": "80.00", "C2": "50.00"}
 
 
-def test_many_files_in_any_order_give_the_batch_result(spark, data_root, scratch):
+def test_many_files_in_any_order_give_the_batch_result(spark, data_root, scratch, monkeypatch):
     """One file at a time, small lines last, from a table stored as a folder of part files."""
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
     source = os.path.join(data_root, "sf0.001")
     landed = spark.read.parquet(f"{source}/shop_sales.parquet")
     table = f"{scratch}/shop_sales.parquet"
     for part in (2, 0, 1):
         landed.where(F.pmod(F.xxhash64("line_no"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(table)
     folders = StreamFolders(f"{scratch}/job")
-    runs.run_first_rows(spark, table, SALES, folders, max_files_per_trigger=1)
-    runs.run_daily_revenue(spark, folders)
+    for _ in range(2):
+        runs.run_first_rows(spark, table, SALES, folders, max_files_per_trigger=1)
+        revenue = runs.run_daily_revenue(spark, folders)
     got = jobs.stored_clean(spark, folders, SALES)
     want = q.clean_sales(spark, source)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
-    revenue = spark.read.parquet(folders.table("daily_revenue"))
     assert sorted(map(tuple, revenue.collect())) == sorted(map(tuple, q.daily_revenue(spark, source).collect()))
+
+
+def test_earlier_lines_that_land_later_move_their_amounts(spark, scratch, monkeypatch):
+    """Deliveries from last to first: each sale's row is replaced, even where it moves to another day."""
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    landing, folders = f"{scratch}/landing", StreamFolders(f"{scratch}/job")
+    for index in (2, 1, 0):
+        _land(spark, landing, index)
+        runs.run_first_rows(spark, landing, SALES, folders)
+        daily = runs.run_daily_revenue(spark, folders)
+    clean = cleaning.clean_sales(_all_rows(spark))
+    assert spark.read.parquet(folders.clean(SALES)).where("change = -1").count() == 2
+    assert compare(jobs.stored_clean(spark, folders, SALES).collect(), clean.select(*SALES.column_names).collect()) == []
+    assert compare(daily.collect(), reports.daily_revenue(star.sales_lines(clean)).collect()) == []
+
+
+def test_nothing_landed_yet_gives_empty_tables(spark, scratch):
+    landed(spark, CREDIT, []).write.parquet(f"{scratch}/credit")
+    folders = StreamFolders(f"{scratch}/job")
+    runs.run_first_rows(spark, f"{scratch}/credit", CREDIT, folders, with_counts=True)
+    assert runs.run_outstanding(spark, folders).count() == 0
+    assert jobs.stored_clean(spark, folders, CREDIT).count() == 0
+    assert jobs.stored_quality(spark, folders, (CREDIT,)).first().input_rows == 0
