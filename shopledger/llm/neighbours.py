@@ -59,10 +59,14 @@ class VantageTree:
         everyone = np.arange(len(queries))
         # first each query's own leaf, so that a bound is known; then all branches within it
         self._visit(self.root, queries, everyone, relax, first=True)
-        self.near[:], self.bound = np.inf, self.near[:, -1].copy()
-        self.found[:] = -1
+        near, found, self.bound = self.near.copy(), self.found.copy(), self.near[:, -1].copy()
+        self.near[:], self.found[:] = np.inf, -1
         self._visit(self.root, queries, everyone, relax, first=False)
-        return self.found
+        # with a relaxed bound the second search may leave out what the first one found
+        near[(found[:, :, None] == self.found[:, None, :]).any(axis=2)] = np.inf
+        near, found = np.hstack([self.near, near]), np.hstack([self.found, found])
+        best = np.argsort(near, axis=1, kind="stable")[:, :k]
+        return np.where(np.isfinite(np.take_along_axis(near, best, axis=1)), np.take_along_axis(found, best, axis=1), -1)
 
     def _visit(self, node: tuple, queries: np.ndarray, who: np.ndarray, relax: float, first: bool) -> None:
         if not len(who):

@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopledger.llm.texts import read_table
@@ -24,6 +24,8 @@ WINDOW = 16
 MEAN_GAP, MIN_CHUNK = 24, 16
 #: A chunk ends after so many bytes at the latest.
 MAX_CHUNK = 1024
+#: More than the words of any chunk; its length times this and its words are one number.
+PACKED = 1 << 11
 #: Repeated chunks in a row count as a passage from so many words on.
 MIN_PASSAGE_WORDS = 25
 
@@ -53,11 +55,15 @@ def cuts(data: np.ndarray) -> list[int]:
 
 
 def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every chunk of every text: doc_id, start and end (code points), n_words, digest."""
+    """Every chunk of every text: doc_id, start (code points), size, h1 and h2.
+
+    ``size`` holds its code points and words in one number (see :func:`unpack`), ``h1`` and
+    ``h2`` the two halves of its digest: short rows, as all chunks of a corpus are shuffled.
+    """
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, out = batch.column(0), [[], [], [], [], []]
+            ids, out = batch.column(0), [[], [], [], []]
             for doc, value in zip(ids, batch.column(1)):
                 raw = (value.as_py() or "").encode("utf-8", "replace")
                 if not raw:
@@ -70,22 +76,29 @@ def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
                 e = np.array(ends)
                 out[0].append(np.full(len(e), doc.as_py()))
                 out[1].append(np.append(0, letters[e[:-1] - 1]))
-                out[2].append(letters[e - 1])
-                out[3].append(np.diff(words[e - 1], prepend=0))
-                out[4].extend(blake2b(raw[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends))
-                if len(out[4]) > 100_000:
+                out[2].append(np.diff(letters[e - 1], prepend=0) * PACKED + np.diff(words[e - 1], prepend=0))
+                out[3].extend(blake2b(raw[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends))
+                if len(out[3]) > 100_000:
                     yield _batch(out)
-                    out = [[], [], [], [], []]
-            if out[4]:
+                    out = [[], [], [], []]
+            if out[3]:
                 yield _batch(out)
 
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text)
-    return known.mapInArrow(cut_up, "doc_id long, start long, end long, n_words long, digest binary")
+    return known.mapInArrow(cut_up, "doc_id long, start int, size int, h1 long, h2 long")
 
 
 def _batch(out: list[list]) -> pa.RecordBatch:
-    columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in out[:4]] + [pa.array(out[4], type=pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end", "n_words", "digest"])
+    halves = np.frombuffer(b"".join(out[3]), dtype=np.int64).reshape(-1, 2)
+    columns = [np.concatenate(out[0]).astype(np.int64), *(np.concatenate(c).astype(np.int32) for c in out[1:3]), *halves.T]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["doc_id", "start", "size", "h1", "h2"])
+
+
+def unpack(found: DataFrame) -> list[Column]:
+    """doc_id, start, end and n_words of chunks."""
+    start = found["start"].cast("long")
+    length, words = (F.floor(found["size"] / PACKED), found["size"] % PACKED)
+    return [found["doc_id"], start.alias("start"), (start + length).alias("end"), words.cast("long").alias("n_words")]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
@@ -102,12 +115,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     chunks(docs).write.parquet(stored)
     found = spark.read.parquet(stored)
     copies = (
-        found.groupBy(F.col("digest").alias("same"))
+        found.groupBy("h1", "h2")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
         .where("n > 1")
     )
-    repeated = found.join(copies, F.col("digest") == F.col("same")).select(
-        "doc_id", "start", "end", "n_words", F.col("first.doc_id").alias("first_doc_id"),
+    repeated = found.join(copies, ["h1", "h2"]).select(
+        *unpack(found), F.col("first.doc_id").alias("first_doc_id"),
         (F.struct("doc_id", "start") == F.col("first")).alias("is_first"),
     ).distinct()
     place = Window.partitionBy("doc_id").orderBy("start")

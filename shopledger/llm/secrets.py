@@ -66,13 +66,14 @@ def shape(word: str) -> list[str]:
 def features(words: list[str], code: bool) -> list[list[str]]:
     """The features of each word of a window; ``code`` tells whether the text has code or settings."""
     shapes = [shape(w) for w in words]
-    named = [i for i, s in enumerate(shapes) if "naming" in s]
-    out = []
+    out, named = [], -5  # where the last naming word stood
     for i, own in enumerate(shapes):
         near = [f"before:{shapes[i - 1][0]}" if i else "before:none", f"after:{shapes[i + 1][0]}" if i + 1 < len(words) else "after:none"]
-        if any(0 < i - n <= 4 for n in named):
+        if i - named <= 4:
             near += ["named", f"named:{own[-1] if len(own) < 3 else own[2]}"]
         out.append(["any", *own, *near, f"code:{code}:{own[0]}"])
+        if "naming" in own:
+            named = i
     return out
 
 
@@ -243,8 +244,20 @@ def tagged_secrets(text: str, tagger: Tagger) -> list[tuple[int, int, str]]:
 def secret_spans(text: str, tagger: Tagger) -> list[tuple[int, int, str]]:
     """All spans in order; of tagged ones, what the patterns have left over."""
     known, added = known_secrets(text), []
+    covered = []  # what the known ones cover, without overlaps
+    for a, b, _ in known:
+        if covered and a <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(b, covered[-1][1]))
+        else:
+            covered.append((a, b))
+    at = 0  # both lists are in order, so each is walked once
     for start, end, kind in tagged_secrets(text, tagger):
-        for a, b in [k[:2] for k in known if k[0] < end and start < k[1]] + [(end, end)]:
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        met = at
+        while met < len(covered) and covered[met][0] < end:
+            met += 1
+        for a, b in covered[at:met] + [(end, end)]:
             rest = text[start:a]
             if rest.strip():
                 added.append((start + len(rest) - len(rest.lstrip()), start + len(rest.rstrip()), kind))

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from shopledger.llm.neighbours import embedding_neighbours, nearest_neighbours
+from shopledger.llm.neighbours import VantageTree, distances, embedding_neighbours, nearest_neighbours
 
 
 def brute_force(rows, queries, k=5):
@@ -58,3 +58,18 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_neighbours(df, df).orderBy("query_id").collect()] == [(0, 1, 50, 1.0), (50, 1, 0, 1.0)]
     assert nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_a_relaxed_search_keeps_what_its_first_pass_found():
+    """Two tight clusters far apart, and queries between and beside them."""
+    rng = np.random.default_rng(4)
+    centres = np.array([[1.0, 0.0, 0.0], [0.0, 1.0, 0.0]])
+    vectors = np.repeat(centres, 300, axis=0) + rng.normal(0, 1e-3, (600, 3))
+    tree = VantageTree(np.arange(600), vectors, most_equal=6)
+    queries = np.vstack([rng.normal(0, 1, (300, 3)), vectors[::7]])
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    found = tree.search(queries, 6, relax=1.5)
+    assert (found >= 0).all() and all(len(set(row)) == 6 for row in found.tolist())
+    nearest = np.sort(distances(queries, tree.unit), axis=1)[:, 0]
+    exact = tree.search(queries, 6, relax=1.0)
+    assert np.allclose(distances(queries, tree.unit)[np.arange(len(queries)), exact[:, 0]], nearest, atol=1e-7)
