@@ -1,108 +1,100 @@
-"""Daily demand forecast per product from recent sales, weekday pattern and festivals.
-
-The forecast multiplies three factors, each estimated with ordinary aggregates:
-
-* the product's recent base rate: its units over the last ``history_days`` days of
-  sales, divided by that span (days without sales count as zero);
-* a weekday factor shared by all products: the average daily units on that weekday over
-  the whole history, divided by the average daily units;
-* a festival factor shared by all products, applied to days in the eight days up to a
-  festival start: the daily rate in those windows over the daily rate in the week before
-  them, measured on past festivals (1 when there is no history).
-
-The horizon is ``horizon_days`` days after the last sale date. Products expand to their
-horizon days with ``explode(sequence(...))`` - one output row per product and day. The
-weekday table has at most 7 rows and is broadcast; the festival-day tables grow with the
-festival calendar, so Spark chooses their join from their measured size.
+"""Daily demand forecast per product from a year of sales, weekdays and festivals.
+
+A day's demand for a product is its base rate times two factors that all products share: one
+for the weekday, and one for the eight days up to a festival's start. Both are measured on
+whole days of the history: weekdays on days without a festival, the festival factor on festivals
+whose eight days all lie in the history. The base rate divides a product's units by the
+days of the history, each weighed with its factors, so units sold at a festival don't raise
+the rate of ordinary days. Most products sell rarely, and a year of sales tells their
+rate better than the last weeks do.
+
+Sales are reduced to units per product and day once; everything else comes from that table and
+from a calendar of at most ``history_days + horizon_days`` rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.analysis import attach_scalars
 
-HISTORY_DAYS = 56
+HISTORY_DAYS = 364
 HORIZON_DAYS = 28
-FESTIVAL_WINDOW = (-7, 0)
-FESTIVAL_BASELINE = (-14, -8)
+#: A festival raises demand from so many days before its start up to the start itself.
+FESTIVAL_DAYS_BEFORE = 7
 
 
-def _daily_totals(fact_sales: DataFrame) -> DataFrame:
-    return fact_sales.where(F.col("quantity").isNotNull()).groupBy("sale_date").agg(
-        F.sum("quantity").cast("double").alias("units")
-    )
+def daily_units(fact_sales: DataFrame) -> DataFrame:
+    """Units per product and day."""
+    known = fact_sales.where(F.col("quantity").isNotNull())
+    return known.groupBy("product_id", "sale_date").agg(F.sum("quantity").cast("double").alias("units"))
 
 
-def weekday_factors(fact_sales: DataFrame) -> DataFrame:
-    """Per weekday (0 = Monday): average daily units on that weekday over the overall daily average."""
-    daily = _daily_totals(fact_sales)
-    per_day = daily.groupBy(F.weekday("sale_date").alias("weekday")).agg(F.avg("units").alias("avg_units"))
-    overall = daily.agg(F.avg("units").alias("overall"))
-    return attach_scalars(per_day, overall).select(
-        "weekday",
-        F.when(F.col("overall") > 0, F.col("avg_units") / F.col("overall")).otherwise(F.lit(1.0)).alias("weekday_factor"),
-    )
-
+def day_factors(daily: DataFrame, festivals: DataFrame, bounds: DataFrame, horizon_days: int) -> DataFrame:
+    """Every day of history and horizon with its weekday and festival factor (``is_past``: in the history).
 
-def festival_factor(fact_sales: DataFrame, festivals: DataFrame) -> DataFrame:
-    """One row: the daily-rate lift in the festival week over the week before, over past festivals."""
-    daily = _daily_totals(fact_sales)
-    starts = festivals.where(F.col("start_date").isNotNull()).select("start_date").distinct()
-    days = starts.select(
-        "start_date", F.explode(F.sequence(F.lit(FESTIVAL_BASELINE[0]), F.lit(FESTIVAL_WINDOW[1]))).alias("offset")
-    ).withColumn("sale_date", F.date_add("start_date", F.col("offset")))
-    joined = daily.join(days, "sale_date")
-    in_window = F.col("offset").between(*FESTIVAL_WINDOW)
-    window_days = FESTIVAL_WINDOW[1] - FESTIVAL_WINDOW[0] + 1
-    base_days = FESTIVAL_BASELINE[1] - FESTIVAL_BASELINE[0] + 1
-    sums = joined.agg(
-        F.sum(F.when(in_window, F.col("units"))).alias("w"),
-        F.sum(F.when(~in_window, F.col("units"))).alias("b"),
+    ``bounds`` is one row with the ``first`` and ``last`` day of the history.
+    """
+    ahead = F.date_add("last", horizon_days)
+    days = bounds.where("first is not null").select("first", "last", F.explode(F.sequence("first", ahead)).alias("day"))
+    starts = festivals.where(F.col("start_date").isNotNull())
+    window = F.sequence(F.date_sub("start_date", FESTIVAL_DAYS_BEFORE), "start_date")
+    near = starts.select("start_date", F.explode(window).alias("day")).groupBy("day").agg(F.max("start_date").alias("_start"))
+    sold = daily.groupBy(F.col("sale_date").alias("day")).agg(F.sum("units").alias("_units"))
+    table = days.join(sold, "day", "left").join(near, "day", "left").select(
+        "day", (F.col("day") <= F.col("last")).alias("is_past"), F.coalesce("_units", F.lit(0.0)).alias("_units"),
+        F.col("_start").isNotNull().alias("_near"),
+        ((F.date_sub("_start", FESTIVAL_DAYS_BEFORE) >= F.col("first")) & (F.col("_start") <= F.col("last"))).alias("_whole"),
+    )
+    everything = Window.partitionBy(F.lit(0))
+    ordinary = F.when(F.col("is_past") & ~F.col("_near"), F.col("_units"))
+    share = lambda part, of: F.when((of > 0) & (part > 0), part / of).otherwise(1.0)
+    usual = F.avg(ordinary).over(everything)
+    table = table.withColumn("_usual", usual).withColumn(
+        "weekday_factor", share(F.avg(ordinary).over(Window.partitionBy(F.weekday("day"))), F.col("_usual"))
     )
-    lift = (F.col("w") / window_days) / (F.col("b") / base_days)
-    return sums.select(F.when(F.col("b") > 0, lift).otherwise(F.lit(1.0)).alias("festival_factor"))
+    raised = F.avg(F.when(F.col("is_past") & F.col("_whole"), F.col("_units") / F.col("weekday_factor"))).over(everything)
+    lift = F.when(F.col("_near"), share(raised, F.col("_usual"))).otherwise(1.0)
+    return table.select("day", "is_past", "weekday_factor", lift.alias("festival_factor"))
 
 
-def demand_forecast(
-    fact_sales: DataFrame,
+def forecast_daily(
+    daily: DataFrame,
     products: DataFrame,
     festivals: DataFrame,
+    as_of: dt.date | None = None,
     history_days: int = HISTORY_DAYS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """``(product_id, forecast_date, forecast_units, base_daily_units, weekday_factor, festival_factor)``."""
-    last = fact_sales.agg(F.max("sale_date").alias("last_date"))
-    recent = attach_scalars(fact_sales.where(F.col("quantity").isNotNull()), last).where(
-        F.col("sale_date") > F.date_sub("last_date", history_days)
-    )
-    rates = recent.groupBy("product_id").agg((F.sum("quantity").cast("double") / history_days).alias("base_daily_units"))
-    base = products.where(F.col("product_id").isNotNull()).select("product_id").join(rates, "product_id", "left")
-    base = attach_scalars(base.fillna(0.0, ["base_daily_units"]), last)
-    days = base.select(
-        "product_id", "base_daily_units",
-        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"),
-    )
-    festival_days = (
-        festivals.where(F.col("start_date").isNotNull())
-        .select(F.explode(F.sequence(F.date_add("start_date", FESTIVAL_WINDOW[0]), "start_date")).alias("forecast_date"))
-        .distinct()
-        .withColumn("in_festival", F.lit(True))
-    )
-    out = (
-        days.withColumn("weekday", F.weekday("forecast_date"))
-        .join(F.broadcast(weekday_factors(fact_sales)), "weekday", "left")
-        .join(festival_days, "forecast_date", "left")
+    """The forecast from units per product and day (see :func:`daily_units`).
+
+    One row per product of the master and day of the ``horizon_days`` after ``as_of``, which is
+    the last day with a sale if it isn't given; later sales are not looked at. Without any sale
+    there is no forecast.
+    """
+    if as_of is not None:
+        daily = daily.where(F.col("sale_date") <= F.lit(as_of))
+    last = F.max("sale_date") if as_of is None else F.when(F.count("sale_date") > 0, F.lit(as_of))
+    bounds = daily.agg(F.greatest(F.min("sale_date"), F.date_sub(last, history_days - 1)).alias("first"), last.alias("last"))
+    factor = F.col("weekday_factor") * F.col("festival_factor")
+    ahead = F.when(~F.col("is_past"), F.struct(F.col("day").alias("forecast_date"), "weekday_factor", "festival_factor"))
+    plan = day_factors(daily, festivals, bounds, horizon_days).agg(
+        F.sum(F.when(F.col("is_past"), factor)).alias("weight"), F.sort_array(F.collect_list(ahead)).alias("ahead")
     )
-    out = attach_scalars(out, festival_factor(fact_sales, festivals))
-    lift = F.when(F.col("in_festival"), F.col("festival_factor")).otherwise(F.lit(1.0))
-    wf = F.coalesce(F.col("weekday_factor"), F.lit(1.0))
+    history = attach_scalars(daily, bounds).where(F.col("sale_date") >= F.col("first"))
+    sold = history.groupBy("product_id").agg(F.sum("units").alias("units"))
+    base = products.where(F.col("product_id").isNotNull()).select("product_id").join(sold, "product_id", "left")
+    rate = F.coalesce("units", F.lit(0.0)) / F.col("weight")
+    out = attach_scalars(base, plan).select("product_id", rate.alias("base_daily_units"), F.inline("ahead"))
     return out.select(
-        "product_id",
-        "forecast_date",
-        (F.col("base_daily_units") * wf * lift).alias("forecast_units"),
-        "base_daily_units",
-        wf.alias("weekday_factor"),
-        lift.alias("festival_factor"),
+        "product_id", "forecast_date", (F.col("base_daily_units") * factor).alias("forecast_units"),
+        "base_daily_units", "weekday_factor", "festival_factor",
     )
+
+
+def demand_forecast(fact_sales: DataFrame, products: DataFrame, festivals: DataFrame, **settings) -> DataFrame:
+    """:func:`forecast_daily` straight from sales."""
+    return forecast_daily(daily_units(fact_sales), products, festivals, **settings)

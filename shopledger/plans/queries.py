@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import estimates, forecast, quality, references, reports, segments, stock
+from shopledger.operators import estimates, forecast, quality, references, reorder, reports, segments, stock
 from shopledger.plans import dashboard, jobs
 from shopledger.plans.warehouse import Shop
 from shopledger.session import fresh_location
@@ -310,9 +310,22 @@ def frequent_products_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.frequent_products(_shop(spark, source_dir).sales_lines)
 
 
-def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored_daily_units(spark: SparkSession, shop: Shop) -> DataFrame:
+    """Units per product and day, stored so that the sales are read once for all factors."""
+    place = fresh_location(spark, "daily_units")
+    forecast.daily_units(shop.sales_lines).write.parquet(place)
+    return spark.read.parquet(place)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return forecast.forecast_daily(_stored_daily_units(spark, shop), shop.products, shop.festivals, as_of)
+
+
+def stock_reorder_plan(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AGING_AS_OF) -> DataFrame:
     shop = _shop(spark, source_dir)
-    return forecast.demand_forecast(shop.sales_lines, shop.products, shop.festivals)
+    expected = forecast.forecast_daily(_stored_daily_units(spark, shop), shop.products, shop.festivals, as_of)
+    return reorder.stock_reorder_plan(shop.inventory_snapshot, expected, shop.fact_purchases)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

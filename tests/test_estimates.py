@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shopledger.operators import estimates, forecast, segments
+from shopledger.operators import estimates, forecast, reorder, segments
 from shopledger.plans.warehouse import Shop
 
 
@@ -124,7 +124,42 @@ def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark, data_root):
         F.avg(F.abs(F.col("actual"))).alias("zero"),
         F.avg(F.abs(F.col("last_weeks") - F.col("actual"))).alias("repeat"),
     ).first()
-    # Sparse demand: the model must clearly beat forecasting nothing, and stay on par with
-    # repeating the last four weeks (it also has to place festival and weekday swings).
+    # The model must clearly beat forecasting nothing as well as repeating the last four weeks.
     assert errors.model < errors.zero
-    assert errors.model <= 1.05 * errors.repeat
+    assert errors.model < 0.8 * errors.repeat
+
+
+def test_festival_sales_raise_only_festival_days(spark):
+    # Made-up sales: 10 units a day, 30 in the eight days up to each festival's start.
+    first, starts = dt.date(2025, 1, 1), [dt.date(2025, 1, 3), dt.date(2025, 2, 20), dt.date(2025, 5, 4)]
+    near = {s - dt.timedelta(days=k) for s in starts for k in range(8)}
+    days = [first + dt.timedelta(days=i) for i in range(119)]  # up to April 29th: only one festival is covered whole
+    rows = [(f"s{i}", d, "P1", Decimal(30 if d in near else 10)) for i, d in enumerate(days)]
+    facts = spark.createDataFrame(rows, "sale_id string, sale_date date, product_id string, quantity decimal(18,3)")
+    products = spark.createDataFrame([("P1",)], "product_id string")
+    festivals = spark.createDataFrame([(s,) for s in starts], "start_date date")
+    for as_of in (None, dt.date(2025, 4, 20)):
+        out = forecast.demand_forecast(facts, products, festivals, as_of=as_of, horizon_days=14).collect()
+        start = as_of or days[-1]
+        assert sorted(r.forecast_date for r in out) == [start + dt.timedelta(days=k) for k in range(1, 15)]
+        assert all(abs(r.forecast_units - (30 if r.forecast_date in near else 10)) < 1e-6 for r in out)
+
+
+def test_orders_go_to_the_cheapest_supplier(spark):
+    stock = spark.createDataFrame(
+        [("A", Decimal(3), 5), ("B", Decimal(90), 5), ("C", Decimal(0), 2), (None, Decimal(0), 1)],
+        "product_id string, current_stock_estimate decimal(28,3), reorder_level bigint",
+    )
+    expected = spark.createDataFrame([("A", 4.1), ("A", 2.0), ("B", 1.0)], "product_id string, forecast_units double")
+    day = dt.date(2025, 3, 1)
+    bought = spark.createDataFrame(
+        [("p1", day, "A", "U1", Decimal("2.50")), ("p2", day, "A", "U1", Decimal("4.00")), ("p3", day, "A", "U1", None),
+         ("p1", day, "A", "U2", Decimal("3.00")), ("p1", day, "A", "U0", None), ("p4", day, "B", "U1", Decimal("1.00")),
+         ("p5", day, "C", None, Decimal("1.00"))],
+        "purchase_id string, purchase_date date, product_id string, supplier_id string, unit_cost decimal(18,2)",
+    )
+    got = {(r.product_id, r.supplier_id): (r.recent_unit_cost, r.order_units, r.order_cost) for r in reorder.stock_reorder_plan(stock, expected, bought).collect()}
+    assert got == {
+        ("A", "U0"): (None, 0, None), ("A", "U1"): (4, 0, 0), ("A", "U2"): (3, 9, 27),
+        ("B", "U1"): (1, 0, 0), ("C", None): (None, 2, None),
+    }
