@@ -195,7 +195,10 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     trusted = scored.join(ids, "doc_id", "left_semi").where("perplexity is not null")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000)).alias("limit")
     by_language = trusted.groupBy(F.col("lang").alias("of")).agg(limit, F.count("*").alias("n"))
-    by_language = by_language.where(F.col("n") >= MIN_TRUSTED_DOCS).drop("n")
+    # Stored, so that Spark knows the size of this row per language and needn't deal all documents by theirs.
+    limits = fresh_location(spark, "perplexity-limits")
+    by_language.where(F.col("n") >= MIN_TRUSTED_DOCS).drop("n").coalesce(1).write.parquet(limits)
+    by_language = spark.read.parquet(limits)
     joined = scored.join(by_language, F.col("lang") == F.col("of"), "left")
     stray = ALLOWANCE + SHORT_TEXT_ALLOWANCE / F.sqrt(F.greatest("n_signs", F.lit(1)))
     threshold = F.coalesce("limit", trusted.agg(limit).scalar()) * stray
