@@ -26,6 +26,7 @@ MEAN_GAP, MIN_CHUNK = 24, 16
 MAX_CHUNK = 1024
 #: More than the words of any chunk; its length times this and its words are one number.
 PACKED = 1 << 11
+DIGEST_BYTES = 12
 #: Repeated chunks in a row count as a passage from so many words on.
 MIN_PASSAGE_WORDS = 25
 
@@ -58,7 +59,7 @@ def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every chunk of every text: doc_id, start (code points), size, h1 and h2.
 
     ``size`` holds its code points and words in one number (see :func:`unpack`), ``h1`` and
-    ``h2`` the two halves of its digest: short rows, as all chunks of a corpus are shuffled.
+    ``h2`` its digest of 96 bits: short rows, as all chunks of a corpus are shuffled.
     """
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
                 out[0].append(np.full(len(e), doc.as_py()))
                 out[1].append(np.append(0, letters[e[:-1] - 1]))
                 out[2].append(np.diff(letters[e - 1], prepend=0) * PACKED + np.diff(words[e - 1], prepend=0))
-                out[3].extend(blake2b(raw[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends))
+                out[3].extend(blake2b(raw[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip([0, *ends], ends))
                 if len(out[3]) > 100_000:
                     yield _batch(out)
                     out = [[], [], [], []]
@@ -85,13 +86,14 @@ def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
                 yield _batch(out)
 
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text)
-    return known.mapInArrow(cut_up, "doc_id long, start int, size int, h1 long, h2 long")
+    return known.mapInArrow(cut_up, "doc_id long, start int, size int, h1 long, h2 int")
 
 
 def _batch(out: list[list]) -> pa.RecordBatch:
-    halves = np.frombuffer(b"".join(out[3]), dtype=np.int64).reshape(-1, 2)
-    columns = [np.concatenate(out[0]).astype(np.int64), *(np.concatenate(c).astype(np.int32) for c in out[1:3]), *halves.T]
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["doc_id", "start", "size", "h1", "h2"])
+    digests = np.frombuffer(b"".join(out[3]), dtype=[("h1", "<i8"), ("h2", "<i4")])
+    columns = [np.concatenate(out[0]).astype(np.int64), *(np.concatenate(c).astype(np.int32) for c in out[1:3])]
+    columns += [np.ascontiguousarray(digests[h]) for h in ("h1", "h2")]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "size", "h1", "h2"])
 
 
 def unpack(found: DataFrame) -> list[Column]:
