@@ -1,9 +1,10 @@
 """Find passages that repeat across a corpus, by chunks that the text itself cuts.
 
-A gear hash rolls over the last 16 bytes of a text; where it falls below a limit, a chunk
-ends. Cuts depend on nearby text only, so after an insertion the chunks of a copied passage
-soon fall as before. Chunks with equal digests are copies, and neighbouring copied chunks make
-up a repeated passage.
+A gear hash rolls over the last 16 bytes of a text; a chunk ends where the hash is the
+smallest of some 64 neighbouring ones. Cuts depend on nearby text only, so after an insertion
+the chunks of a copied passage soon fall as before, and there is one every 64 bytes at most:
+of a passage of n bytes, chunks that hold n - 143 bytes or more are the same in all copies.
+Chunks with equal digests are copies, and neighbouring copied chunks make up a repeated passage.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ from shopledger.llm.texts import read_table
 from shopledger.session import fresh_location
 
 WINDOW = 16
-#: Bytes from one possible cut to the next, on average, and the least length of a chunk.
-MEAN_GAP, MIN_CHUNK = 24, 16
-#: A chunk ends after so many bytes at the latest.
-MAX_CHUNK = 1024
-#: More than the words of any chunk; its length times this and its words are one number.
-PACKED = 1 << 11
-DIGEST_BYTES = 12
-#: Repeated chunks in a row count as a passage from so many words on.
-MIN_PASSAGE_WORDS = 25
+#: A cut has the smallest hash of so many neighbours, a power of two.
+NEIGHBOURS = 64
+#: A chunk ends after so many bytes at the latest, where a text repeats the same few signs.
+MAX_CHUNK = 1000
+#: More than the letters or words of any chunk; start, length and words are one number.
+PACKED = 1 << 10
+#: Repeated chunks in a row count as a passage from so many words on. Chunks hold as many of any
+#: passage of 50 words or more that take five bytes each, spaces included.
+MIN_PASSAGE_WORDS = 20
 
 GEAR = np.random.default_rng(20_240_229).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -40,31 +41,43 @@ def cuts(data: np.ndarray) -> list[int]:
         older = h[:-step] << np.uint32(2 * step)
         h = h.copy()
         h[step:] += older
-    starts_letter = np.append((data[1:] & 0xC0) != 0x80, True)
-    possible = np.flatnonzero((h < np.uint32((1 << 32) // MEAN_GAP)) & starts_letter) + 1
+    ends_letter = np.append((data[1:] & 0xC0) != 0x80, True)
+    h[~ends_letter] = np.iinfo(np.uint32).max
+    least = h.astype(np.uint64) << np.uint64(32) | np.arange(len(h), dtype=np.uint64)
+    step = 1
+    while step < NEIGHBOURS and len(least) > step:  # the least of 2, 4, ... neighbours, with its place
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    # neighbours share their least hash mostly, so places repeat, but never go back
+    places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    places = places[np.append(True, places[1:] != places[:-1])]
+    # the same few signs over and over give equal hashes everywhere: cut them into equal pieces
+    again = np.append(False, (h[places[1:]] == h[places[:-1]]) & (np.diff(places) < WINDOW))
     out, last = [], 0
-    for cut in [*possible.tolist(), len(data)]:
+    for cut, near in [*zip((places + 1).tolist(), again.tolist()), (len(data), False)]:
+        if near and cut - last < WINDOW or cut == last:
+            continue
         while cut - last > MAX_CHUNK:
             last += MAX_CHUNK
-            while not starts_letter[last - 1]:
+            while not ends_letter[last - 1]:
                 last -= 1
             out.append(last)
-        if cut - last >= MIN_CHUNK or cut == len(data) > last:
-            out.append(cut)
-            last = cut
+        out.append(cut)
+        last = cut
     return out
 
 
 def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every chunk of every text: doc_id, start (code points), size, h1 and h2.
+    """Every chunk of every text: doc_id, place and digest.
 
-    ``size`` holds its code points and words in one number (see :func:`unpack`), ``h1`` and
-    ``h2`` its digest of 96 bits: short rows, as all chunks of a corpus are shuffled.
+    ``place`` holds its start, code points and words in one number (see :func:`unpack`): short
+    rows, as all chunks of a corpus are shuffled. The digest of 64 bits covers the chunk and the
+    16 bytes before it, which decided on its start, so that a chunk of few letters says enough.
     """
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, out = batch.column(0), [[], [], [], []]
+            ids, out = batch.column(0), [[], [], []]
             for doc, value in zip(ids, batch.column(1)):
                 raw = (value.as_py() or "").encode("utf-8", "replace")
                 if not raw:
@@ -75,32 +88,31 @@ def chunks(docs: DataFrame, text: str = "text") -> DataFrame:
                 blank = (data == 32) | ((data >= 9) & (data <= 13))
                 words = np.cumsum(~blank & np.append(True, blank[:-1]))
                 e = np.array(ends)
+                start = np.append(0, letters[e[:-1] - 1])
+                length, held = np.diff(letters[e - 1], prepend=0), np.diff(words[e - 1], prepend=0)
                 out[0].append(np.full(len(e), doc.as_py()))
-                out[1].append(np.append(0, letters[e[:-1] - 1]))
-                out[2].append(np.diff(letters[e - 1], prepend=0) * PACKED + np.diff(words[e - 1], prepend=0))
-                out[3].extend(blake2b(raw[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip([0, *ends], ends))
-                if len(out[3]) > 100_000:
+                out[1].append((start * PACKED + length) * PACKED + held)
+                out[2].extend(blake2b(raw[max(a - WINDOW, 0) : b], digest_size=8).digest() for a, b in zip([0, *ends], ends))
+                if len(out[2]) > 100_000:
                     yield _batch(out)
-                    out = [[], [], [], []]
-            if out[3]:
+                    out = [[], [], []]
+            if out[2]:
                 yield _batch(out)
 
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text)
-    return known.mapInArrow(cut_up, "doc_id long, start int, size int, h1 long, h2 int")
+    return known.mapInArrow(cut_up, "doc_id long, place long, digest long")
 
 
 def _batch(out: list[list]) -> pa.RecordBatch:
-    digests = np.frombuffer(b"".join(out[3]), dtype=[("h1", "<i8"), ("h2", "<i4")])
-    columns = [np.concatenate(out[0]).astype(np.int64), *(np.concatenate(c).astype(np.int32) for c in out[1:3])]
-    columns += [np.ascontiguousarray(digests[h]) for h in ("h1", "h2")]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "size", "h1", "h2"])
+    columns = [*(np.concatenate(c).astype(np.int64) for c in out[:2]), np.frombuffer(b"".join(out[2]), dtype="<i8")]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "place", "digest"])
 
 
 def unpack(found: DataFrame) -> list[Column]:
     """doc_id, start, end and n_words of chunks."""
-    start = found["start"].cast("long")
-    length, words = (F.floor(found["size"] / PACKED), found["size"] % PACKED)
-    return [found["doc_id"], start.alias("start"), (start + length).alias("end"), words.cast("long").alias("n_words")]
+    start = F.shiftright("place", 20)
+    length = F.shiftright("place", 10) % PACKED
+    return [found["doc_id"], start.alias("start"), (start + length).alias("end"), (F.col("place") % PACKED).alias("n_words")]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
@@ -117,13 +129,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     chunks(docs).write.parquet(stored)
     found = spark.read.parquet(stored)
     copies = (
-        found.groupBy("h1", "h2")
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+        found.groupBy("digest")
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
         .where("n > 1")
     )
-    repeated = found.join(copies, ["h1", "h2"]).select(
+    repeated = found.join(copies, "digest").select(
         *unpack(found), F.col("first.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "start") == F.col("first")).alias("is_first"),
+        (F.struct("doc_id", "place") == F.col("first")).alias("is_first"),
     ).distinct()
     place = Window.partitionBy("doc_id").orderBy("start")
     apart = ~F.lag("end").over(place).eqNullSafe(F.col("start"))

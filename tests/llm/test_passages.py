@@ -3,13 +3,38 @@
 import os
 import random
 
-from shopledger.llm.passages import document_passages, remove_repeats, repeated_passages
+import numpy as np
+
+from shopledger.llm.passages import MAX_CHUNK, NEIGHBOURS, WINDOW, cuts, document_passages, remove_repeats, repeated_passages
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
     return " ".join("".join(rng.choices("abcdefghijklmnopé", k=rng.randint(2, 9))) for _ in range(words))
 
 
+def test_copies_share_all_but_the_ends_of_their_chunks():
+    rng = random.Random(5)
+    for _ in range(2000):
+        passage = made_up_text(rng, rng.randint(50, 60)).encode()
+        shared = []
+        for _ in range(2):
+            before = made_up_text(rng, rng.randint(0, 40)).encode()
+            data = before + passage + made_up_text(rng, rng.randint(0, 40)).encode()
+            ends = [0, *cuts(np.frombuffer(data, dtype=np.uint8))]
+            spans = {(a - len(before), b - len(before)) for a, b in zip(ends, ends[1:])}
+            shared.append({(a, b) for a, b in spans if a >= WINDOW and b <= len(passage)})
+        assert sum(b - a for a, b in shared[0] & shared[1]) >= len(passage) - (WINDOW - 1) - 2 * NEIGHBOURS
+
+
+def test_chunks_of_monotonous_texts():
+    for text in ("a" * 50_000, "- " * 20_000, "语" * 9_000, "\n", "x", "ab" * 40 + "é"):
+        data = text.encode()
+        ends = cuts(np.frombuffer(data, dtype=np.uint8))
+        assert ends[-1] == len(data) and all(0 < b - a <= MAX_CHUNK for a, b in zip([0, *ends], ends))
+        assert len(ends) <= 2 + len(data) / WINDOW
+        assert "".join(data[a:b].decode() for a, b in zip([0, *ends], ends)) == text
+
+
 def test_planted_passages(spark):
     rng = random.Random(3)
     rows, planted = [], set()
@@ -22,8 +47,7 @@ def test_planted_passages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, end int")
     found = repeated_passages(docs).collect()
     texts = {r[0]: r[1] for r in rows}
-    assert {r.doc_id for r in found} <= planted
-    assert len({r.doc_id for r in found}) >= 0.98 * len(planted)
+    assert {r.doc_id for r in found} == planted
     for r in found:
         assert r.first_doc_id == r.doc_id // 2 * 2 and r.is_first == (r.doc_id % 2 == 0)
         assert texts[r.doc_id][r.start : r.end] in texts[r.first_doc_id]
