@@ -573,3 +573,54 @@ FROM {source} f WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {k} FROM {target} W
         ("fact_purchases", "clean_purchases", "supplier_id", "clean_suppliers", "supplier_id"),
         ("fact_credit", "clean_credit", "customer_id", "clean_customers", "customer_id"),
     )))
+
+INCONSISTENT_RECORDS_SQL = _with(f"""
+, typed AS (SELECT DISTINCT line_no, {_num('discount_per_unit', 2)} AS discount FROM shop_sales)
+, typed_purchases AS (SELECT DISTINCT line_no, {_num('purchase_amount', 2)} AS amount FROM purchases)
+, gaps AS (
+  SELECT 'sale_amount' AS rule, s.sale_id AS record_id, 1.00 AS more_than,
+         s.sales_amount - s.quantity * (p.selling_price - t.discount) AS gap
+  FROM clean_sales s JOIN typed t USING (line_no) JOIN clean_products p ON p.product_id = s.product_id
+  UNION ALL
+  SELECT 'purchase_amount', b.purchase_id, 1.00, t.amount - b.purchase_amount
+  FROM clean_purchases b JOIN typed_purchases t USING (line_no) WHERE NOT b.cost_was_missing
+  UNION ALL
+  SELECT 'overpaid_credit', credit_id, 0, amount_paid - credit_amount FROM clean_credit)
+SELECT rule, record_id, CAST(gap AS DECIMAL(38,5)) AS gap FROM gaps
+WHERE gap > more_than OR (gap < -more_than AND rule <> 'overpaid_credit')
+UNION ALL
+SELECT 'paid_before_sale', p.transaction_id, CAST(p.transaction_date - s.sale_date AS DECIMAL(38,5))
+FROM clean_payments p JOIN clean_sales s ON s.sale_id = p.sale_id WHERE p.transaction_date < s.sale_date
+UNION ALL
+SELECT 'due_before_credit', credit_id, CAST(due_date - credit_date AS DECIMAL(38,5)) FROM clean_credit WHERE due_date < credit_date""")
+
+UNCLAIMED_PAYMENTS_SQL = _with("""
+, unpaid AS (
+  SELECT sale_id, sale_date, sales_amount FROM clean_sales
+  WHERE payment_method IS DISTINCT FROM 'CREDIT' AND sales_amount IS NOT NULL
+    AND sale_id NOT IN (SELECT sale_id FROM clean_payments WHERE status = 'SUCCESS'))
+, lost AS (
+  SELECT * FROM clean_payments WHERE status = 'SUCCESS' AND sale_id NOT IN (SELECT sale_id FROM clean_sales))
+, pairs AS (
+  SELECT l.transaction_id, u.sale_id, abs(u.sales_amount - l.amount) AS off
+  FROM lost l JOIN unpaid u ON u.sale_date = l.transaction_date AND abs(u.sales_amount - l.amount) <= 1.00)
+, likely AS (
+  SELECT transaction_id, count(*) OVER (PARTITION BY transaction_id) AS candidates, sale_id FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY off, sale_id) = 1)
+SELECT l.transaction_id, l.transaction_date, l.amount, coalesce(k.candidates, 0) AS candidates, k.sale_id AS likely_sale_id,
+       (SELECT count(*) FROM likely o WHERE o.sale_id = k.sale_id) AS claims
+FROM lost l LEFT JOIN likely k ON k.transaction_id = l.transaction_id""")
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = _with("""
+, landed AS (SELECT DISTINCT line_no, CAST(date_trunc('month', received_at) AS DATE) AS landed FROM shop_sales)
+, months AS (SELECT DISTINCT CAST(date_trunc('month', sale_date) AS DATE) AS m FROM clean_sales)
+, ends AS (
+  SELECT m, CAST(unnest(generate_series(m, greatest(m, (SELECT max(landed) FROM landed)), INTERVAL 1 MONTH)) AS DATE) AS k FROM months)
+, known AS (
+  SELECT e.k, v.sale_date, v.sales_amount
+  FROM (SELECT DISTINCT k FROM ends) e JOIN landed l ON l.landed <= e.k JOIN v_sales v ON v.line_no = l.line_no
+  WHERE NOT v.invalid QUALIFY row_number() OVER (PARTITION BY e.k, v.sale_id ORDER BY v.line_no) = 1)
+SELECT strftime(e.m, '%Y-%m') AS sale_month, last_day(e.k) AS known_at, count(n.sale_date) AS sales,
+       CAST(coalesce(sum(n.sales_amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM ends e LEFT JOIN known n ON n.k = e.k AND date_trunc('month', n.sale_date) = e.m
+GROUP BY e.m, e.k""")

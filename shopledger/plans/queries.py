@@ -11,15 +11,28 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.operators import estimates, forecast, quality, references, reorder, reports, segments, stock
+from shopledger.operators import (
+    cleaning,
+    consistency,
+    estimates,
+    forecast,
+    quality,
+    references,
+    reorder,
+    reports,
+    restatement,
+    segments,
+    stock,
+)
 from shopledger.plans import dashboard, jobs
 from shopledger.plans.warehouse import Shop
 from shopledger.session import fresh_location
 from shopledger.sources import ingest
-from shopledger.sources.feeds import ALL_FEEDS, TRANSACTION_FEEDS
+from shopledger.sources.feeds import ALL_FEEDS, PURCHASES, SALES, TRANSACTION_FEEDS
 
 # The as-of date of the credit-aging panel when none is given.
 DEFAULT_AGING_AS_OF = dt.date(2026, 12, 31)
@@ -166,6 +179,18 @@ def unmatched_references(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
+def inconsistent_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    sales = cleaning.clean_rows(shop.raw[SALES.table], replace(SALES, zero_defaults=()))
+    purchases = cleaning.clean_rows(shop.raw[PURCHASES.table], PURCHASES)
+    return consistency.inconsistent_records(sales, shop.products, shop.payments, purchases, shop.credit)
+
+
+def unclaimed_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    shop = _shop(spark, source_dir)
+    return consistency.unclaimed_payments(shop.sales, shop.payments)
+
+
 # --- reports ---------------------------------------------------------------------------------
 
 
@@ -219,6 +244,10 @@ def festival_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.festival_leaders(shop.festival_demand, shop.sales_lines)
 
 
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restatement.monthly_revenue_restatement(cleaning.parse_feed(_shop(spark, source_dir).raw[SALES.table], SALES))
+
+
 def monthly_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_category_profit(_shop(spark, source_dir).sales_enriched)
 

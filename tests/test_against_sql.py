@@ -53,6 +53,9 @@ CASES = [
     ("stock_ledger", sql.STOCK_LEDGER_SQL, False),
     ("fifo_sales_profit", sql.FIFO_SALES_PROFIT_SQL, False),
     ("unmatched_references", sql.UNMATCHED_REFERENCES_SQL, False),
+    ("inconsistent_records", sql.INCONSISTENT_RECORDS_SQL, False),
+    ("unclaimed_payments", sql.UNCLAIMED_PAYMENTS_SQL, False),
+    ("monthly_revenue_restatement", sql.MONTHLY_REVENUE_RESTATEMENT_SQL, False),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
