@@ -624,3 +624,14 @@ SELECT strftime(e.m, '%Y-%m') AS sale_month, last_day(e.k) AS known_at, count(n.
        CAST(coalesce(sum(n.sales_amount), 0) AS DECIMAL(28,2)) AS revenue
 FROM ends e LEFT JOIN known n ON n.k = e.k AND date_trunc('month', n.sale_date) = e.m
 GROUP BY e.m, e.k""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, lines AS (SELECT DISTINCT customer_id, sale_date, product_id FROM clean_sales WHERE customer_id IS NOT NULL),
+held AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id),
+shared AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+  FROM lines a JOIN lines b ON a.customer_id = b.customer_id AND a.sale_date = b.sale_date AND a.product_id < b.product_id
+  GROUP BY ALL)
+SELECT product_a, product_b, baskets, a.n AS baskets_a, b.n AS baskets_b,
+       CAST(baskets AS DOUBLE) * (SELECT count(DISTINCT (customer_id, sale_date)) FROM lines) / (a.n * b.n) AS lift
+FROM shared JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b""")

@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shopledger.operators import (
+    baskets,
     cleaning,
     consistency,
     estimates,
@@ -248,6 +249,12 @@ def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFra
     return restatement.monthly_revenue_restatement(cleaning.parse_feed(_shop(spark, source_dir).raw[SALES.table], SALES))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    place = fresh_location(spark, "basket_products")
+    baskets.basket_products(_shop(spark, source_dir).sales).write.parquet(place)
+    return baskets.products_bought_together(spark.read.parquet(place))
+
+
 def monthly_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_category_profit(_shop(spark, source_dir).sales_enriched)
 

@@ -56,6 +56,7 @@ CASES = [
     ("inconsistent_records", sql.INCONSISTENT_RECORDS_SQL, False),
     ("unclaimed_payments", sql.UNCLAIMED_PAYMENTS_SQL, False),
     ("monthly_revenue_restatement", sql.MONTHLY_REVENUE_RESTATEMENT_SQL, False),
+    ("products_bought_together", sql.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
