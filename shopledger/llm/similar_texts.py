@@ -5,9 +5,13 @@ fixes how many shingles two similar sets can differ in. The shingles are dealt i
 groups of three parts that two similar sets differ at most once in some group, and so agree on
 two of its three parts: every pair of parts of every group is one signature. An agreement on
 empty parts says nothing, so there are some groups to spare; a set with too many thin groups in
-a band also gives its rarest fifth of shingles, one of which a similar set must share. (Which
-shingles count as rare changes only the number of candidates: common passages are counted
-beforehand so that they don't bring together all texts that hold them.) No similar pair is missed.
+a band also gives its rarest fifth of shingles, one of which a similar set must share. No similar
+pair is missed.
+
+Passages that many texts share would bring all of these together. Common shingles are therefore
+counted beforehand, and those of widespread passages are left out of the parts: two sets don't
+differ in more shingles without them. Which shingles count as common or rare changes only the
+number of candidates.
 
 A pair is ruled out early by sketches: one bit for each hash range, set where a set has an odd
 number of shingles. Two sets differ in at least as many shingles as their sketches in bits. What
@@ -41,6 +45,8 @@ SPARE_GROUPS = 0.3
 #: So many of the most frequent shingles are known to all tasks (16 bytes each), if they occur at
 #: least so often in a batch of texts.
 COMMON_SHINGLES, COMMON_IN_BATCH = 200_000, 4
+#: A common shingle of at least so many texts belongs to a widespread passage.
+WIDESPREAD = 100
 #: Up to so many ids (8 bytes each) are sent to every task to pick out their texts.
 BROADCAST_IDS = 2_000_000
 
@@ -104,20 +110,27 @@ Common = tuple[np.ndarray, np.ndarray]
 NONE_COMMON: Common = (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
 
 
-def rarest(elements: np.ndarray, common: Common) -> np.ndarray:
-    """As many shingles as a similar set cannot lack altogether, common ones (sorted, with their numbers) last."""
-    wanted = len(elements) - -(-len(elements) * SHARED // OF) + 1
+def occurrences(elements: np.ndarray, common: Common) -> np.ndarray:
+    """How often each shingle occurs, by the common ones (sorted, with their numbers); 0 for the others."""
     known, numbers = common
     if not len(known):
-        return elements[:wanted]
+        return np.zeros(len(elements), dtype=np.int64)
     at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
-    return elements[np.argsort(np.where(known[at] == elements, numbers[at], 0), kind="stable")[:wanted]]
+    return np.where(known[at] == elements, numbers[at], 0)
+
+
+def rarest(elements: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """As many shingles as a similar set cannot lack altogether, those that occur often last."""
+    wanted = len(elements) - -(-len(elements) * SHARED // OF) + 1
+    return elements[np.argsort(often, kind="stable")[:wanted]]
 
 
 def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray:
     """The signatures of a set; two similar, unequal sets have at least one in common."""
     size, out = len(elements), []
-    sums = np.append(np.uint64(0), np.cumsum(mix(elements ^ np.uint64(FACTOR)), dtype=np.uint64))
+    often = occurrences(elements, common)
+    own = elements[often < WIDESPREAD]
+    sums = np.append(np.uint64(0), np.cumsum(mix(own ^ np.uint64(FACTOR)), dtype=np.uint64))
     band, start = 0, 1.0
     while start <= size:
         most = int(start * BAND_WIDTH)
@@ -126,7 +139,7 @@ def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray
             spare = int(differ / 2 * SPARE_GROUPS)
             groups = differ // 2 + 1 + spare
             # hashes are sorted, so each part is a stretch of them
-            part = ((elements >> np.uint64(32)) * np.uint64(3 * groups)) >> np.uint64(32)
+            part = ((own >> np.uint64(32)) * np.uint64(3 * groups)) >> np.uint64(32)
             ends = np.searchsorted(part, np.arange(3 * groups + 1, dtype=np.uint64))
             a, b, c = (sums[ends[1:]] - sums[ends[:-1]]).reshape(groups, 3).T
             na, nb, nc = np.diff(ends).reshape(groups, 3).T
@@ -135,7 +148,7 @@ def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray
             tags = np.arange(3 * groups, dtype=np.uint64) * np.uint64(64) + np.uint64(band)
             out.append(mix(pairs + mix(tags))[full])
             if (~full).reshape(3, groups).any(axis=0).sum() > spare:
-                out.append(mix(rarest(elements, common) + np.uint64(band + 1)))
+                out.append(mix(rarest(elements, often) + np.uint64(band + 1)))
         band, start = band + 1, start * BAND_STEP
     return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 

@@ -9,9 +9,11 @@ import pytest
 
 from shopledger.llm.similar_texts import (
     NONE_COMMON,
+    WIDESPREAD,
     document_groups,
     least_difference,
     signatures,
+    shared_signatures,
     similar_groups,
     sketch,
 )
@@ -60,7 +62,7 @@ def test_every_similar_pair_shares_a_signature():
             if 5 * common < 4 * (len(a) + len(b) - common) or len(a) == len(b) == common:
                 continue
             some = np.sort(rng.permutation(np.union1d(a, b))[: size // 2])
-            for common in (NONE_COMMON, (some, rng.integers(1, 99, len(some)))):
+            for common in (NONE_COMMON, (some, rng.integers(1, 99, len(some))), (some, rng.integers(1, 2 * WIDESPREAD, len(some)))):
                 assert len(np.intersect1d(signatures(a, common), signatures(b, common))), (size, drop, add)
             assert 9 * least_difference(sketch(a), sketch(b)) <= len(a) + len(b)
 
@@ -89,6 +91,18 @@ def test_chains_copies_and_odd_rows(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_widespread_passage_brings_few_texts_together(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choices("abcdefg", k=7)) for _ in range(n))
+    passage = words(30)
+    compared = []
+    for n in (400, 1600):
+        texts = [(i, f"{passage} {words(rng.randint(15, 60))}") for i in range(n)]
+        shared = shared_signatures(spark.createDataFrame(texts, "doc_id long, text string"))
+        compared.append(sum(r["count"] * (r["count"] - 1) // 2 for r in shared.groupBy("signature").count().collect()))
+    assert compared[0] <= 400 and compared[1] <= 1600
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_documents(spark, data_root, table):
     folder = os.path.join(data_root, table)
