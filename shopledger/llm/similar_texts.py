@@ -10,8 +10,10 @@ pair is missed.
 
 Passages that many texts share would bring all of these together. Common shingles are therefore
 counted beforehand, and those of widespread passages are left out of the parts: two sets don't
-differ in more shingles without them. Which shingles count as common or rare changes only the
-number of candidates.
+differ in more shingles without them. Sets that mostly consist of such passages, like those of a
+large group of near copies, keep them. Their share in two similar sets differs by 20 % at most,
+so sets with a share of 70 to 90 % give both kinds of signatures. Which shingles count as common
+or rare changes only the number of candidates.
 
 A pair is ruled out early by sketches: one bit for each hash range, set where a set has an odd
 number of shingles. Two sets differ in at least as many shingles as their sketches in bits. What
@@ -106,13 +108,20 @@ def set_id(elements: np.ndarray) -> int:
     return int(mix(np.array([mix(elements).sum(dtype=np.uint64) + np.uint64(len(elements))], dtype=np.uint64))[0].view(np.int64))
 
 
-Common = tuple[np.ndarray, np.ndarray]
-NONE_COMMON: Common = (np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
+class Common:
+    """Common shingles, sorted, with how often each occurs; ``passages`` are the widespread ones."""
+
+    def __init__(self, known: np.ndarray, numbers: np.ndarray):
+        self.known, self.numbers = known, numbers
+        self.passages = known[numbers >= WIDESPREAD]
+
+
+NONE_COMMON = Common(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64))
 
 
 def occurrences(elements: np.ndarray, common: Common) -> np.ndarray:
-    """How often each shingle occurs, by the common ones (sorted, with their numbers); 0 for the others."""
-    known, numbers = common
+    """How often each shingle occurs if it is a common one; 0 for the others."""
+    known, numbers = common.known, common.numbers
     if not len(known):
         return np.zeros(len(elements), dtype=np.int64)
     at = np.minimum(np.searchsorted(known, elements), len(known) - 1)
@@ -127,10 +136,22 @@ def rarest(elements: np.ndarray, often: np.ndarray) -> np.ndarray:
 
 def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray:
     """The signatures of a set; two similar, unequal sets have at least one in common."""
+    own, out = elements, []
+    if len(common.passages):
+        at = np.minimum(np.searchsorted(common.passages, elements), len(common.passages) - 1)
+        own = elements[common.passages[at] != elements]
+    spread = len(elements) - len(own)
+    if 10 * spread >= 7 * len(elements):
+        out += part_signatures(elements, elements, common, 0)
+    if 10 * spread < 9 * len(elements):
+        out += part_signatures(elements, own, common, 1)
+    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+
+
+def part_signatures(elements: np.ndarray, dealt: np.ndarray, common: Common, kind: int) -> list[np.ndarray]:
+    """Signatures of a set in all of its bands, from parts that hold the shingles in ``dealt``."""
     size, out = len(elements), []
-    often = occurrences(elements, common)
-    own = elements[often < WIDESPREAD]
-    sums = np.append(np.uint64(0), np.cumsum(mix(own ^ np.uint64(FACTOR)), dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(mix(dealt ^ np.uint64(FACTOR)), dtype=np.uint64))
     band, start = 0, 1.0
     while start <= size:
         most = int(start * BAND_WIDTH)
@@ -139,18 +160,18 @@ def signatures(elements: np.ndarray, common: Common = NONE_COMMON) -> np.ndarray
             spare = int(differ / 2 * SPARE_GROUPS)
             groups = differ // 2 + 1 + spare
             # hashes are sorted, so each part is a stretch of them
-            part = ((own >> np.uint64(32)) * np.uint64(3 * groups)) >> np.uint64(32)
+            part = ((dealt >> np.uint64(32)) * np.uint64(3 * groups)) >> np.uint64(32)
             ends = np.searchsorted(part, np.arange(3 * groups + 1, dtype=np.uint64))
             a, b, c = (sums[ends[1:]] - sums[ends[:-1]]).reshape(groups, 3).T
             na, nb, nc = np.diff(ends).reshape(groups, 3).T
             pairs = np.concatenate([mix(a) + b, mix(b) + c, mix(c) + a])
             full = np.concatenate([na + nb, nb + nc, nc + na]) > 0
-            tags = np.arange(3 * groups, dtype=np.uint64) * np.uint64(64) + np.uint64(band)
+            tags = np.arange(3 * groups, dtype=np.uint64) * np.uint64(128) + np.uint64(2 * band + kind)
             out.append(mix(pairs + mix(tags))[full])
             if (~full).reshape(3, groups).any(axis=0).sum() > spare:
-                out.append(mix(rarest(elements, often) + np.uint64(band + 1)))
+                out.append(mix(rarest(elements, occurrences(elements, common)) + np.uint64(2 * band + kind + 1)))
         band, start = band + 1, start * BAND_STEP
-    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
+    return out
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -189,7 +210,7 @@ def common_shingles(docs: DataFrame) -> Common:
             for value in batch.column(0):
                 if len(found := shingles(value.as_py() or "")):
                     sets.setdefault((len(found), int(found[0]), int(found[-1])), found)
-            shingle, n = np.unique(np.concatenate([*sets.values(), NONE_COMMON[0]]), return_counts=True)
+            shingle, n = np.unique(np.concatenate([*sets.values(), NONE_COMMON.known]), return_counts=True)
             often = n >= COMMON_IN_BATCH
             arrays = [pa.array(shingle[often].view(np.int64)), pa.array(n[often].astype(np.int64))]
             yield pa.RecordBatch.from_arrays(arrays, names=["shingle", "n"])
@@ -198,7 +219,7 @@ def common_shingles(docs: DataFrame) -> Common:
     top = counted.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
     known = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
-    return known[order], top["n"].to_numpy(np.int64)[order]
+    return Common(known[order], top["n"].to_numpy(np.int64)[order])
 
 
 def document_signatures(docs: DataFrame) -> DataFrame:

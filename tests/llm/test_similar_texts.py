@@ -10,6 +10,7 @@ import pytest
 from shopledger.llm.similar_texts import (
     NONE_COMMON,
     WIDESPREAD,
+    Common,
     document_groups,
     least_difference,
     signatures,
@@ -62,7 +63,10 @@ def test_every_similar_pair_shares_a_signature():
             if 5 * common < 4 * (len(a) + len(b) - common) or len(a) == len(b) == common:
                 continue
             some = np.sort(rng.permutation(np.union1d(a, b))[: size // 2])
-            for common in (NONE_COMMON, (some, rng.integers(1, 99, len(some))), (some, rng.integers(1, 2 * WIDESPREAD, len(some)))):
+            numbers = [rng.integers(1, most, len(some)) for most in (99, 2 * WIDESPREAD)]
+            # shares of widespread shingles from none to all, so that both kinds of signatures are met
+            part = np.union1d(a, b)[rng.random(len(np.union1d(a, b))) < rng.choice([0.5, 0.7, 0.8, 0.9, 1])]
+            for common in (NONE_COMMON, *(Common(some, n) for n in numbers), Common(part, np.full(len(part), WIDESPREAD))):
                 assert len(np.intersect1d(signatures(a, common), signatures(b, common))), (size, drop, add)
             assert 9 * least_difference(sketch(a), sketch(b)) <= len(a) + len(b)
 
