@@ -94,6 +94,30 @@ def test_segments_separate_clearly_different_customers(spark):
     assert len(by_group[True]) == 1 and len(by_group[False]) == 1 and by_group[True] != by_group[False]
 
 
+def test_segments_read_the_facts_once(spark, scratch):
+    # Made-up customers who buy for different amounts, and a later sale to a walk-in buyer.
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(18,2)")
+    def counted(amount):
+        parsed.add(1)
+        return amount
+
+    sales = [(dt.date(2025, 3, 1), f"C{i}", Decimal(10 + 90 * (i % 2)), "CASH") for i in range(10)]
+    sales.append((dt.date(2025, 3, 31), None, Decimal(5), "CASH"))
+    facts = spark.createDataFrame(sales, "sale_date date, customer_id string, revenue decimal(18,2), payment_method string")
+    owed = spark.createDataFrame([], "customer_id string, outstanding_amount decimal(19,2)")
+    master = spark.createDataFrame([(f"C{i}", "Regular") for i in range(10)], "customer_id string, customer_type string")
+
+    def store(table, name):
+        table.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    out = segments.customer_segments(facts.withColumn("revenue", counted("revenue")), owed, master, k=2, store=store).collect()
+    assert len(out) == 10 and {r.recency_days for r in out} == {30.0}
+    assert parsed.value == len(sales)
+
+
 def test_forecast_beats_a_zero_forecast_on_held_out_weeks(spark, data_root):
     shop = Shop.from_dir(spark, os.path.join(data_root, "sf0.01"))
     facts = shop.fact_sales.where(F.col("quantity").isNotNull())
