@@ -53,20 +53,34 @@ def load_sales_batch(spark: SparkSession, store: str, batch: DataFrame, batch_na
     log = _read(spark, f"{store}/batches")
     if log is not None and log.where(F.col(BATCH) == batch_name).limit(1).count() > 0:
         return log.where(F.col(BATCH) == batch_name)
-    parsed = cleaning.parse_feed(batch, SALES)
-    candidates = cleaning.first_valid_rows(parsed.drop(cleaning.REASONS), SALES.key)
+    # The counts, the ids to look up and the rows to add all read the parsed batch: it is read and parsed once.
+    parsed = cleaning.parse_feed(batch, SALES).drop(cleaning.REASONS).persist()
+    try:
+        _add_sales(spark, store, parsed, batch_name)
+        _log_batch(spark, store, parsed, batch_name)
+    finally:
+        parsed.unpersist()
+    return _read(spark, f"{store}/batches").where(F.col(BATCH) == batch_name)
+
+
+def _add_sales(spark: SparkSession, store: str, parsed: DataFrame, batch_name: str) -> None:
+    """Write the batch's first valid row of each sale id that no other batch has stored."""
+    candidates = cleaning.first_valid_rows(parsed, SALES.key)
     existing = stored_sales(spark, store)
     if existing is not None:
         # First find which of the batch's ids are stored already: a semi-join of the stored
         # id column against the batch's ids, which Spark can run by broadcasting the
         # batch's ids when its measured size allows instead of shuffling the whole store.
         # Only that small overlap is then removed from the batch.
-        batch_keys = candidates.select(SALES.key)
         stored_keys = existing.where(F.col(BATCH) != batch_name).select(SALES.key)
-        overlap = stored_keys.join(batch_keys, SALES.key, "left_semi").distinct()
+        overlap = stored_keys.join(parsed.select(SALES.key), SALES.key, "left_semi")
         candidates = candidates.join(overlap, SALES.key, "left_anti")
     columns = SALES.column_names + [LINE_NO]
     candidates.select(*columns).write.mode("overwrite").parquet(f"{store}/sales/{BATCH}={batch_name}")
+
+
+def _log_batch(spark: SparkSession, store: str, parsed: DataFrame, batch_name: str) -> None:
+    """Count what the batch brought and added, which marks it as loaded."""
     added = spark.read.parquet(f"{store}/sales/{BATCH}={batch_name}").agg(F.count(F.lit(1)).alias("added_rows"))
     counts = parsed.agg(
         F.count(F.lit(1)).alias("input_rows"),
@@ -80,7 +94,6 @@ def load_sales_batch(spark: SparkSession, store: str, batch: DataFrame, batch_na
         "added_rows",
     )
     row.write.mode("append").parquet(f"{store}/batches")
-    return _read(spark, f"{store}/batches").where(F.col(BATCH) == batch_name)
 
 
 def clean_sales_table(spark: SparkSession, store: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from rows import landed
 
 from shopledger.plans import jobs
@@ -88,6 +89,24 @@ def test_incremental_load_matches_full_clean_and_reruns_are_noops(spark, scratch
     assert got == [("S1", "10.00"), ("S2", "7.00"), ("S3", "3.00")]
 
 
+def test_incremental_load_parses_a_batch_once(spark, scratch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(amount):
+        parsed.add(1)
+        return amount
+
+    # Made-up till lines; the second batch repeats a stored sale.
+    for name, ids in (("b1", ("S1", "S2", "S2")), ("b2", ("S2", "S3", "S4"))):
+        lines = [(i, "2025-03-01", "A", None, "1", "0", "10", "CASH") for i in ids]
+        rows = landed(spark, SALES, lines, start_line=1 if name == "b1" else 4)
+        log = load_sales_batch(spark, scratch, rows.withColumn("sales_amount", counted("sales_amount")), name).first()
+        assert (log.input_rows, log.added_rows, log.duplicate_rows) == (3, 2, 1)
+    assert parsed.value == 6
+    assert sorted(r.sale_id for r in clean_sales_table(spark, scratch).collect()) == ["S1", "S2", "S3", "S4"]
+
+
 @pytest.mark.parametrize("first,second", [("001", "01"), ("2025-03-01", "2025-03-02-late"), ("20250301", "20250302b")])
 def test_batch_names_stay_text(spark, scratch, first, second):
     rows = landed(spark, SALES, [(f"S{i}", "2025-03-01", "P1", None, "1", "0", "5", "CASH") for i in range(5)])
