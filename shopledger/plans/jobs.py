@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators.analysis import attach_scalars
 from shopledger.plans.warehouse import CLEAN_FEED_ORDER, FACT_KEYS, WAREHOUSE_TABLES, Shop
+from shopledger.session import at_once
 from shopledger.sources import ingest, sinks
 from shopledger.sources.feeds import ALL_FEEDS
 from shopledger.sources.versions import (
@@ -118,21 +119,26 @@ def publish_warehouse(spark: SparkSession, shop: Shop, warehouse_root: str, name
     """
     version, folder = (current_version(spark, warehouse_root) or Version()).copy(), new_folder()
     version.keys.update(FACT_KEYS)
-    for name in names:
-        if name not in DERIVED_TABLES:
-            add_part(shop.stored_table(name), warehouse_root, version, folder, name)
+    store = lambda name: add_part(shop.stored_table(name), warehouse_root, version, folder, name)
+    at_once(spark, store, [n for n in largest_first(names) if n not in DERIVED_TABLES])
     stored = {feed: read_rows(spark, warehouse_root, version, t) for feed, t in PUBLISHED_FEEDS.items() if t in names}
-    publish_derived(shop.with_stored(stored), warehouse_root, version, folder, names)
+    publish_derived(spark, shop.with_stored(stored), warehouse_root, version, folder, names)
     if set(names) >= set(FACT_KEYS):
         version.loaded = []
     make_current(spark, warehouse_root, version)
     return version
 
 
-def publish_derived(model: Shop, root: str, version: Version, folder: str, names=WAREHOUSE_TABLES) -> None:
-    for name in names:
-        if name in DERIVED_TABLES:
-            add_part(getattr(model, name), root, version, folder, name)
+def publish_derived(
+    spark: SparkSession, model: Shop, root: str, version: Version, folder: str, names=WAREHOUSE_TABLES
+) -> None:
+    store = lambda name: add_part(getattr(model, name), root, version, folder, name)
+    at_once(spark, store, [n for n in largest_first(names) if n in DERIVED_TABLES])
+
+
+def largest_first(names) -> list[str]:
+    """Tables in the order to work on them: the facts, which take longest, before the others."""
+    return sorted(names, key=lambda n: n not in FACT_KEYS)
 
 
 def warehouse_refresh(spark: SparkSession, shop: Shop, warehouse_root: str) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators.analysis import attach_scalars
-from shopledger.plans.jobs import PUBLISHED_FEEDS, publish_derived
+from shopledger.plans.jobs import PUBLISHED_FEEDS, largest_first, publish_derived
 from shopledger.plans.warehouse import FACT_KEYS, WAREHOUSE_TABLES, Shop
+from shopledger.session import at_once
 from shopledger.sources.feeds import LINE_NO
 from shopledger.sources.versions import (
     Version,
@@ -56,7 +57,7 @@ def load_batch(spark: SparkSession, root: str, masters: Mapping, batch: Mapping,
     for table, key in FACT_KEYS.items():
         merge_fact(spark, root, version, folder, table, key, shop.stored_table(table))
     stored = {feed: read_rows(spark, root, version, t) for feed, t in PUBLISHED_FEEDS.items()}
-    publish_derived(shop.with_stored(stored), root, version, folder)
+    publish_derived(spark, shop.with_stored(stored), root, version, folder)
     version.loaded.append(name)
     make_current(spark, root, version)
     return version
@@ -108,12 +109,16 @@ def warehouse_changes(
     (the other is 0). A corrected row is one removed and one added.
     """
     old, new = (read_version(spark, root, version, WAREHOUSE_TABLES) for root, version in (earlier, later))
-    parts = []
-    for name in WAREHOUSE_TABLES:
+
+    def store_changes(name: str) -> None:
         gain = F.col("_later") - F.col("_earlier")
         changed = changed_rows(old[name], new[name]).where(gain != 0)
         copies = {"added": F.greatest(gain, F.lit(0)), "removed": F.greatest(-gain, F.lit(0))}
         changed.withColumns(copies).drop("_earlier", "_later").write.mode("overwrite").parquet(f"{out_root}/{name}")
+
+    at_once(spark, store_changes, largest_first(WAREHOUSE_TABLES))
+    parts = []
+    for name in WAREHOUSE_TABLES:
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"rows_{c}")
         counts = spark.read.parquet(f"{out_root}/{name}").agg(total("added"), total("removed"))
         held = new[name].agg(F.count(F.lit(1)).alias("_rows"))

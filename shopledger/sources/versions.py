@@ -120,8 +120,10 @@ def changed_rows(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Every distinct row of two states of a table with how often each holds it.
 
     Rows are equal if all columns are, nulls included. ``_earlier`` and ``_later`` count a row's
-    copies; both states are added up in one aggregate, so neither is joined to the other.
+    copies; both states are added up in one aggregate, so neither is joined to the other. Rows are
+    brought together before they are added up: nearly all differ within a state, so adding up
+    each task's rows first would make none fewer.
     """
     counts = lambda a, b: (F.lit(a).cast("long").alias("_earlier"), F.lit(b).cast("long").alias("_later"))
     both = earlier.select("*", *counts(1, 0)).unionByName(later.select("*", *counts(0, 1)))
-    return both.groupBy(*earlier.columns).agg(F.sum("_earlier").alias("_earlier"), F.sum("_later").alias("_later"))
+    return both.repartition(*earlier.columns).groupBy(*earlier.columns).agg(F.sum("_earlier").alias("_earlier"), F.sum("_later").alias("_later"))

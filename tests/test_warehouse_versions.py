@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from rows import landed
 from shopledger.plans import dashboard, jobs, warehouse_load
 from shopledger.plans import queries as q
 from shopledger.plans.warehouse import WAREHOUSE_TABLES, Shop
+from shopledger.session import TABLES_AT_ONCE, at_once
 from shopledger.sources import versions
 from shopledger.sources.feeds import CREDIT, CUSTOMERS, FESTIVALS, PAYMENTS, PRODUCTS, PURCHASES, SALES, SUPPLIERS
 from shopledger.sources.versions import MissingTableError, current_version, read_current, read_version
@@ -105,6 +107,45 @@ def test_a_stopped_refresh_leaves_the_old_version_whole(spark, scratch, monkeypa
     assert changes["fact_sales"].rows_added and not changes["dim_product"].rows_added
 
 
+def test_independent_tables_are_stored_side_by_side(spark, scratch, monkeypatch):
+    both = threading.Barrier(2)
+
+    def wait_for_the_other(df, root, version, folder, name, replace=True):
+        if name in ("fact_sales", "fact_payments", "inventory_snapshot", "festival_demand"):
+            both.wait(timeout=60)  # an error if the other table is only begun after this one
+        versions.add_part(df, root, version, folder, name, replace)
+
+    monkeypatch.setattr(jobs, "add_part", wait_for_the_other)
+    shop = Shop({**masters(spark), **numbered(spark, made_up_rows(4), range(1, 61))})
+    jobs.publish_warehouse(spark, shop, scratch)
+    assert contents(read_current(spark, scratch, WAREHOUSE_TABLES)) == contents(shop.warehouse())
+
+
+def test_work_done_at_once_keeps_its_order_and_stops_at_an_error(spark):
+    assert at_once(spark, lambda n: spark.range(n).count(), range(9)) == list(range(9))
+    begun, failed = [], threading.Event()
+
+    def work(n):
+        begun.append(n)
+        if n == 0:
+            failed.set()
+            raise ValueError("made-up failure")
+        failed.wait(60)
+        threading.Event().wait(0.5)
+
+    with pytest.raises(ValueError, match="made-up failure"):
+        at_once(spark, work, range(100))
+    assert len(begun) <= 2 * TABLES_AT_ONCE
+
+
+def test_states_are_compared_after_one_shuffle_of_whole_rows(spark):
+    earlier, later = (spark.createDataFrame(rows, "a string, b int") for rows in ([("x", 1), ("x", 1), (None, 2)], [("x", 1), (None, 2), ("y", None)]))
+    compared = versions.changed_rows(earlier, later)
+    assert sorted(map(tuple, compared.collect()), key=str) == [("x", 1, 2, 1), ("y", None, 0, 1), (None, 2, 1, 1)]
+    plan = compared._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # nothing is added up before it
+
+
 def test_dashboard_shows_every_panel_from_stored_tables(spark, scratch, data_root):
     source = f"{data_root}/odd"
     with pytest.raises(MissingTableError, match="fact_sales"):
